@@ -93,8 +93,11 @@ class Leaderboard:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Every qualifying group with its aggregates and ratios, not cut to ``k``."""
-        g = group_measures(rows, self.keys, self.measures, self.stats, self.dropna_keys)
-        g = g.withColumns(
+        return self.qualify(group_measures(rows, self.keys, self.measures, self.stats, self.dropna_keys))
+
+    def qualify(self, grouped: DataFrame) -> DataFrame:
+        """Ratios and threshold on already grouped measures (``{m}_sum``...)."""
+        g = grouped.withColumns(
             {
                 name: ratio(F.col(num), F.col(den), self.on_zero.get(name, "null"))
                 for name, (num, den) in self.ratios.items()
@@ -107,7 +110,13 @@ class Leaderboard:
 
     def run(self, rows: DataFrame) -> DataFrame:
         """The top ``k`` qualifying groups by ``order_by``."""
-        table = self.table(rows)
+        return self.cut(self.table(rows))
+
+    def rank(self, grouped: DataFrame) -> DataFrame:
+        """The top ``k`` from already grouped measures (as a stream's running totals)."""
+        return self.cut(self.qualify(grouped))
+
+    def cut(self, table: DataFrame) -> DataFrame:
         if self.order_by is None or self.k is None:
             return table
         return top_k(table, self.order_by, self.k, ties=self.keys)

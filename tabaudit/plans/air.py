@@ -354,3 +354,23 @@ def reading_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading ids delivered in two or more versions, when, and which columns changed."""
     return version_report(readings(spark, data_dir), "reading_id", "received_at")
 
+
+
+def flagged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings with the five suite flags, chained in one projection (not written)."""
+    return check_suite(readings(spark, data_dir))
+
+
+def wrapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings passed through the fluent wrapper and handed back unchanged."""
+    from tabaudit.audit import Audit
+
+    return Audit(readings(spark, data_dir)).df
+
+
+def date_counts_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date frequency table copied to pandas (row-capped) and loaded back."""
+    from tabaudit.sources.pandas_io import from_pandas, to_pandas
+
+    counts = air_date_counts(spark, data_dir)
+    return from_pandas(spark, to_pandas(counts), schema=counts.schema)

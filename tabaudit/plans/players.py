@@ -343,3 +343,23 @@ def roster_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = wk.join(roster, "player_id", "inner")
     differs = F.col("weekly_name").isNull() | (F.col("weekly_name") != F.col("roster_name"))
     return joined.filter(differs).select("player_id", "season", "week", "weekly_name", "roster_name")
+
+
+def qb_season_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and mean of the passing measures per (display name, season); NULL names kept."""
+    return group_measures(qb_rows(spark, data_dir), NAME_SEASON, PASSING)
+
+
+def qb_season_measures_dropna(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same grouped measures with rows of NULL name or season left out first."""
+    return group_measures(qb_rows(spark, data_dir), NAME_SEASON, PASSING, dropna_keys=True)
+
+
+def qb_season_rows_inf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying seasons under the infinity policy for the touchdown ratio."""
+    return qb_board_inf().table(qb_rows(spark, data_dir))
+
+
+def first_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the sorted (position, season type) frequency table."""
+    return counts_two_columns(spark, data_dir).limit(5)
