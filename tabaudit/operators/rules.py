@@ -97,15 +97,30 @@ def _clean_float(v):
     return None if v != v else v
 
 
-def valid_rules(rules: DataFrame, tables: dict[str, DataFrame], table_name: str) -> list[Rule]:
-    """The active valid rules of one table, in ``rule_id`` order, as configuration."""
+def active_rules(rules: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[str, list[Rule]], dict[int, str]]:
+    """Active rules read once: the valid ones per table (in ``rule_id`` order) and the invalid ones' reasons."""
     rows = (
         rule_status(rules, tables)
-        .filter(F.col("reason").isNull() & (F.col("table_name") == table_name))
-        .select("rule_id", "table_name", "column_name", "check_kind", "lower", "upper", "levels")
+        .select("rule_id", "table_name", "column_name", "check_kind", "lower", "upper", "levels", "reason")
         .orderBy("rule_id")
         .collect()
     )
+    valid: dict[str, list[Rule]] = {name: [] for name in tables}
+    invalid: dict[int, str] = {}
+    for r in rows:
+        if r["reason"] is not None:
+            invalid[int(r["rule_id"])] = r["reason"]
+        else:
+            valid.setdefault(r["table_name"], []).extend(_to_rules([r]))
+    return valid, invalid
+
+
+def valid_rules(rules: DataFrame, tables: dict[str, DataFrame], table_name: str) -> list[Rule]:
+    """The active valid rules of one table, in ``rule_id`` order, as configuration."""
+    return active_rules(rules, tables)[0].get(table_name, [])
+
+
+def _to_rules(rows) -> list[Rule]:
     return [
         Rule(
             int(r["rule_id"]),

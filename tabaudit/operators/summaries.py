@@ -225,7 +225,7 @@ def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.05, 0.5, 0.95),
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Approximate percentiles of each column, NULL and NaN left out.

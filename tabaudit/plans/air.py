@@ -155,9 +155,15 @@ def air_outcome_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_failing_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings whose temperature fails 0 to 40; NULL temperature is neither."""
-    df = cleaned(spark, data_dir)
-    return df.filter(~in_range(F.col("temperature"), 0, 40))
+    """Cleaned readings whose temperature fails 0 to 40; NULL temperature is neither.
+
+    ``temperature IS NOT NULL`` on the raw column reaches the parquet scan.
+    The range test itself stays on the cleaned value: pushing it down as
+    ``< 0 OR > 40`` could let file statistics, which leave NaN out, skip
+    row groups holding NaN readings that do fail the check.
+    """
+    raw = readings(spark, data_dir).filter(F.col("temperature").isNotNull())
+    return nullify_sentinels(raw, SENTINEL).filter(~in_range(F.col("temperature"), 0, 40))
 
 
 def rows_in_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +172,14 @@ def rows_in_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_missing_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings without a temperature (NULL or -200 before cleaning)."""
-    return cleaned(spark, data_dir).filter(is_missing(F.col("temperature")))
+    """Cleaned readings without a temperature (NULL or -200 before cleaning).
+
+    The test is written on the raw column so the parquet scan receives it
+    (``IsNull`` or ``EqualTo -200``) and skips row groups that cannot match.
+    """
+    raw = readings(spark, data_dir)
+    missing = raw.filter(F.col("temperature").isNull() | (F.col("temperature") == F.lit(SENTINEL)))
+    return nullify_sentinels(missing, SENTINEL)
 
 
 def missing_rows_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabaudit.operators.rules import apply_rules, invalid_rules, rule_failures, rule_outcome_counts, valid_rules
+from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules, rule_failures, rule_outcome_counts
 from tabaudit.plans import air, players
 from tabaudit.plans.common import dataset_output, load
 from tabaudit.sources.tables import write_table
@@ -37,10 +37,10 @@ def rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _air_rules(spark: SparkSession, data_dir: str):
     targets = rule_targets(spark, data_dir)
-    r = rules(spark, data_dir)
-    for row in invalid_rules(r, targets).collect():
-        log.warning("rule %s skipped: %s", row["rule_id"], row["reason"])
-    return targets, valid_rules(r, targets, air.READINGS)
+    valid, invalid = active_rules(rules(spark, data_dir), targets)
+    for rule_id, reason in invalid.items():
+        log.warning("rule %s skipped: %s", rule_id, reason)
+    return targets, valid.get(air.READINGS, [])
 
 
 def invalid_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """True, false and NULL counts of every valid rule, one aggregate pass per table."""
     targets = rule_targets(spark, data_dir)
-    r = rules(spark, data_dir)
-    parts = [rule_outcome_counts(df, valid_rules(r, targets, name), name) for name, df in targets.items()]
+    valid, _ = active_rules(rules(spark, data_dir), targets)
+    parts = [rule_outcome_counts(df, valid.get(name, []), name) for name, df in targets.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
