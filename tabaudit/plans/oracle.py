@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as DuckDB queries over the input tables.
+"""Expected-result SQL for the jobs, as DuckDB queries over the input tables.
 
 Each ``sql/<name>.sql`` file states, in plain SQL over the tables registered
 as views under their own names, what the job of the same name returns.  Jobs
@@ -26,6 +26,6 @@ def sql_for(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """All jobs with reference SQL, by job name."""
+    """All jobs with expected-result SQL, by job name."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql")) + sorted(SHARED_SQL)
     return {name: sql_for(name) for name in names}

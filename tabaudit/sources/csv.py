@@ -1,6 +1,6 @@
 """Comma-separated input.
 
-:func:`read_csv` is the loader of the original data-check workflow: a header
+:func:`read_csv` loads comma-separated exports the usual way: a header
 line, column types inferred from the text, and the unnamed row-index column
 (``_c0``) dropped when the export has one.  Passing an explicit ``schema``
 avoids the extra inference pass over the files, which matters at scale.

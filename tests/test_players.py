@@ -1,4 +1,4 @@
-"""Weekly player jobs without reference SQL, checked by brute force in pandas."""
+"""Weekly player jobs without expected-result SQL, checked by brute force in pandas."""
 
 from __future__ import annotations
 
