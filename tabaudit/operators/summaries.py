@@ -22,6 +22,7 @@ from tabaudit.functions.columns import (
     is_floating_type,
     is_numeric_type,
     numeric_columns,
+    quote,
 )
 from tabaudit.functions.predicates import count_where, is_nan_safe
 
@@ -84,22 +85,18 @@ def merge_summaries(left: DataFrame, right: DataFrame, on: str | Sequence[str])
     rhs = right.alias("r")
     cond = None
     for k in keys:
-        c = F.col(f"l.{column_ref(k)}").eqNullSafe(F.col(f"r.{column_ref(k)}"))
+        c = F.col(f"l.{quote(k)}").eqNullSafe(F.col(f"r.{quote(k)}"))
         cond = c if cond is None else cond & c
     joined = lhs.join(rhs, cond, "inner")
     rest_l = [c for c in left.columns if c not in keys]
     rest_r = [c for c in right.columns if c not in keys]
     return joined.select(
-        *[F.col(f"l.{column_ref(k)}").alias(k) for k in keys],
-        *[F.col(f"l.{column_ref(c)}").alias(c) for c in rest_l],
-        *[F.col(f"r.{column_ref(c)}").alias(c) for c in rest_r],
+        *[F.col(f"l.{quote(k)}").alias(k) for k in keys],
+        *[F.col(f"l.{quote(c)}").alias(c) for c in rest_l],
+        *[F.col(f"r.{quote(c)}").alias(c) for c in rest_r],
     )
 
 
-def column_ref(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def long_form(row_df: DataFrame, key_name: str, entries: Sequence[tuple[str, dict[str, Column]]]) -> DataFrame:
     """Unpivot per-column results computed in one wide row into one row per column.
 

@@ -65,8 +65,13 @@ def qb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_weeks(df: DataFrame) -> DataFrame:
-    """Each exported player week once (copies share ``player_id, season, week``)."""
-    return df.dropDuplicates(list(WEEK_KEY))
+    """Each exported player week once.
+
+    Copies of a week are identical rows, so ``distinct`` over the columns in
+    use keeps one of each; unlike ``dropDuplicates`` on the key (a sort-based
+    ``first`` per column), it is a hash aggregate with every column as a key.
+    """
+    return df.distinct()
 
 
 # --- quarterback leaderboards ------------------------------------------------
@@ -334,11 +339,7 @@ def team_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rows whose display name is NULL or differs from the player registry's."""
-    wk = (
-        weeks(spark, data_dir)
-        .select(*WEEK_KEY, F.col("player_display_name").alias("weekly_name"))
-        .dropDuplicates(list(WEEK_KEY))
-    )
+    wk = unique_weeks(weeks(spark, data_dir).select(*WEEK_KEY, F.col("player_display_name").alias("weekly_name")))
     roster = load(spark, data_dir, PLAYERS).select("player_id", F.col("display_name").alias("roster_name"))
     joined = wk.join(roster, "player_id", "inner")
     differs = F.col("weekly_name").isNull() | (F.col("weekly_name") != F.col("roster_name"))

@@ -13,7 +13,8 @@ typed columns) or rejected with the first reason that applies:
     separate fields);
 ``bad_value``
     a non-empty field other than ``NA`` that is not a valid literal of its
-    column's type, such as a quoted decimal comma ``"2,6"``.
+    column's type, such as a quoted decimal comma ``"2,6"`` or an integer
+    too large for its column.
 
 The header text is line 1 without a leading byte-order mark and without
 trailing ``\\r`` and spaces; a header whose first field is empty has a
@@ -108,7 +109,7 @@ def _bad_value(value: Column, kind: Column) -> Column:
         | (value == F.lit(MISSING_TOKEN))
         | kind.isNull()
         | (kind == F.lit("string"))
-        | ((kind == F.lit("int")) & value.rlike(INT_LITERAL))
+        | ((kind == F.lit("int")) & value.rlike(INT_LITERAL) & value.try_cast("int").isNotNull())
         | ((kind == F.lit("double")) & value.rlike(DOUBLE_LITERAL))
     )
     return ~valid
@@ -148,7 +149,7 @@ def rejected_lines(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -
 
 def station_of_file(file_name: Column) -> Column:
     """The station id written as ``station=<digits>`` in an export's path."""
-    return F.regexp_extract(file_name, r"station=(\d+)", 1).cast("bigint")
+    return F.regexp_extract(file_name, r"station=(\d+)", 1).try_cast("bigint")
 
 
 def accepted_readings(
@@ -169,7 +170,7 @@ def accepted_readings(
         raw = F.element_at(idx, F.lit(header_name))
         value = F.when(~raw.isin("", MISSING_TOKEN), raw)
         kind = types.get(header_name, "string")
-        cols.append((value.cast(kind) if kind != "string" else value).alias(out_name))
+        cols.append((value.try_cast(kind) if kind != "string" else value).alias(out_name))
     return ok.select("file_name", "line_no", station_of_file(F.col("file_name")).alias("station_id"), *cols)
 
 

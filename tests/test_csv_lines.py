@@ -93,6 +93,8 @@ def brute_force_reason(header_text: str, text: str):
         pattern = INT_RE if kind == "int" else DOUBLE_RE
         if not pattern.fullmatch(value):
             return "bad_value"
+        if kind == "int" and not -(2**31) <= int(value) < 2**31:
+            return "bad_value"
     return None
 
 
