@@ -1,0 +1,27 @@
+"""Joins against a side that is usually small.
+
+Spark broadcasts a join side on its own only when its *estimated* size is
+under the threshold; a side derived from a large table by a filter (the
+header lines of CSV exports, say) is estimated at the size of that table and
+would be shuffled with it.  :func:`broadcast_if_small` measures the side
+instead: a count that stops after ``max_rows + 1`` rows per task, then a
+broadcast hint when the side is within the bound, and a plain (shuffle) join,
+with adaptive execution's skew handling, when it is not.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading no more than needed."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

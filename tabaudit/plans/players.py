@@ -142,7 +142,7 @@ def td_int_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which seasons each zero-interception policy puts in its top 40, and their ratios.
 
     Both lists come from the same grouped table; each is a top-k of at most
-    40 rows, and only those keys are joined back for the two ratios.
+    40 rows, and only those keys are joined back (broadcast) for the ratios.
     """
     rows = qb_rows(spark, data_dir)
     table = group_measures(rows, NAME_SEASON, PASSING).filter(F.col("attempts_sum") >= 50)
@@ -156,21 +156,20 @@ def td_int_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     null_list = top_k(table, "td_int_ratio_null", 40, NAME_SEASON).select(
-        *NAME_SEASON, F.lit(True).alias("in_null_policy")
+        *NAME_SEASON, F.lit(True).alias("in_null_policy"), F.lit(False).alias("in_inf_policy")
     )
     inf_list = top_k(table.filter(exists_inf), "td_int_ratio_inf", 40, NAME_SEASON).select(
-        *NAME_SEASON, F.lit(True).alias("in_inf_policy")
+        *NAME_SEASON, F.lit(False).alias("in_null_policy"), F.lit(True).alias("in_inf_policy")
     )
-    n, i, t = null_list.alias("n"), inf_list.alias("i"), table.alias("t")
-    same = _same_group
-    both = n.join(i, same("n", "i"), "full_outer").select(
-        F.coalesce("n.player_display_name", "i.player_display_name").alias("player_display_name"),
-        F.coalesce("n.season", "i.season").alias("season"),
-        F.coalesce("n.in_null_policy", F.lit(False)).alias("in_null_policy"),
-        F.coalesce("i.in_inf_policy", F.lit(False)).alias("in_inf_policy"),
+    # At most 80 rows (two top-40 lists), so broadcasting them is safe.  Every
+    # listed key comes from ``table``, so an inner join keeps all of them.
+    listed = (
+        null_list.unionByName(inf_list)
+        .groupBy(*NAME_SEASON)
+        .agg(F.max("in_null_policy").alias("in_null_policy"), F.max("in_inf_policy").alias("in_inf_policy"))
     )
-    b = both.alias("b")
-    return b.join(t, same("b", "t"), "left").select(
+    b, t = F.broadcast(listed).alias("b"), table.alias("t")
+    return t.join(b, _same_group("b", "t"), "inner").select(
         "b.player_display_name",
         "b.season",
         "b.in_null_policy",

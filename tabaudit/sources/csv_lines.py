@@ -21,8 +21,9 @@ trailing ``\\r`` and spaces; a header whose first field is empty has a
 row-index column.  Everything is expressed with built-in string and array
 functions, so lines are classified inside whole-stage codegen.  Lines meet
 their file's header through one equi-join on ``file_name``: the header side
-has one row per file, so Spark broadcasts it when it is small and otherwise
-splits a very large file across tasks with its skew-join handling.
+has one row per file and is broadcast after a bounded count shows it is
+small (no shuffle of the lines at all); with more files than the bound it
+is a shuffle join, where adaptive execution splits a very large file.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabaudit.operators.joins import broadcast_if_small
+
 # Column names of the air-quality exports and the type of their values.
 # The unnamed first column ("") is the row index written by pandas.
 AIR_EXPORT_TYPES = {
@@ -122,7 +125,7 @@ def classify_lines(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -
     without a line 1 has no header to judge its lines by; they are rejected
     with reason ``no_header``.
     """
-    headers = file_headers(lines).select("file_name", "header_text", "header_fields")
+    headers = broadcast_if_small(file_headers(lines).select("file_name", "header_text", "header_fields"))
     body = lines.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     text = strip_line_end(F.col("line"))
     fields = split_fields(text)
