@@ -5,8 +5,9 @@ A check is a small immutable description (:class:`RangeCheck`,
 list of them into **one** projection, so any number of checks costs a single
 pass with no shuffle.  A check that does not fit the table (unknown column,
 range on text, levels on a number, no bound) is reported and skipped, or
-raises with ``strict=True``; the decision is made from the schema alone,
-before any job runs.
+raises with ``strict=True``; a missing check on a column that does not exist
+always raises.  The decision is made from the schema alone, before any job
+runs.
 """
 
 from __future__ import annotations
@@ -90,7 +91,11 @@ class MissingCheck:
         return self.name or f"{self.column}_is_missing"
 
     def problem(self, df: DataFrame) -> str | None:
-        return "unknown_column" if field_type(df, self.column) is None else None
+        if field_type(df, self.column) is None:
+            # Any column can be missing-checked, so only a wrong name is left:
+            # that is a mistake in the job, not a misfit, and always raises.
+            raise CheckError(f"missing check on unknown column {self.column!r}")
+        return None
 
     def expr(self) -> Column:
         return is_missing(column(self.column))

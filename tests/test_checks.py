@@ -86,6 +86,11 @@ def test_unknown_column_and_no_bound_are_skipped_or_raise(flag_df):
         flag_levels(flag_df, "x", ["a"], strict=True)
 
 
+def test_missing_check_on_unknown_column_raises(flag_df):
+    with pytest.raises(CheckError):
+        flag_missing(flag_df, "nope")
+
+
 def test_repeated_check_replaces_its_flag(flag_df):
     out = flag_range(flag_range(flag_df, "x", 0, 10), "x", 0, 5)
     assert out.columns.count("x_in_range") == 1

@@ -67,3 +67,9 @@ def test_cleaned_air_readings_hold_no_sentinel(spark, odd_dir):
     bad = df.filter(F.greatest(*[(F.col(c) == -200).cast("int") for c in air.MEASURES]) == 1).count()
     assert bad == 0
     assert df.count() == air.readings(spark, odd_dir).count()
+
+
+def test_nan_can_be_the_sentinel(spark):
+    df = spark.createDataFrame([(float("nan"), 1), (2.0, 2)], "d double, i int")
+    rows = nullify_sentinels(df, sentinel=float("nan")).collect()
+    assert rows[0]["d"] is None and rows[1]["d"] == 2.0 and rows[0]["i"] == 1
