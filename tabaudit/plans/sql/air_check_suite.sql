@@ -6,7 +6,7 @@ WITH cleaned AS (
          NULLIF(nox_gt, -200) AS nox_gt, NULLIF(no2_gt, -200) AS no2_gt,
          NULLIF(sensor_co, -200) AS sensor_co, NULLIF(sensor_o3, -200) AS sensor_o3,
          NULLIF(temperature, -200) AS temperature, NULLIF(rel_humidity, -200) AS rel_humidity,
-         NULLIF(abs_humidity, -200) AS abs_humidity, received_at
+         NULLIF(abs_humidity, -200) AS abs_humidity, timezone('UTC', received_at) AS received_at
   FROM air_readings)
 SELECT *,
        temperature BETWEEN 0 AND 40 AS temperature_in_range,

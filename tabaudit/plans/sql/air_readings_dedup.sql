@@ -1,2 +1,2 @@
 -- One row per distinct reading row.
-SELECT DISTINCT * FROM air_readings;
+SELECT DISTINCT * REPLACE (timezone('UTC', received_at) AS received_at) FROM air_readings;

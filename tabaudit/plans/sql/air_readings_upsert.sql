@@ -1,3 +1,3 @@
 -- One row per reading id: its latest delivery.
-SELECT * FROM air_readings
+SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM air_readings
 QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1;

@@ -6,7 +6,7 @@ WITH cleaned AS (
          NULLIF(nox_gt, -200) AS nox_gt, NULLIF(no2_gt, -200) AS no2_gt,
          NULLIF(sensor_co, -200) AS sensor_co, NULLIF(sensor_o3, -200) AS sensor_o3,
          NULLIF(temperature, -200) AS temperature, NULLIF(rel_humidity, -200) AS rel_humidity,
-         NULLIF(abs_humidity, -200) AS abs_humidity, received_at
+         NULLIF(abs_humidity, -200) AS abs_humidity, timezone('UTC', received_at) AS received_at
   FROM air_readings),
 parts AS (
   SELECT station_id, temperature, co_gt,
@@ -20,8 +20,8 @@ timed AS (
                                 CAST(t.h AS BIGINT), CAST(t.mi AS BIGINT), CAST(t.s AS DOUBLE), 'UTC'))
          END AS measured_at
   FROM parts)
-SELECT station_id, date_trunc('hour', measured_at) AS window_start, COUNT(*) AS n_rows,
+SELECT station_id, date_trunc('hour', timezone('UTC', measured_at)) AS window_start, COUNT(*) AS n_rows,
        MIN(temperature) AS temperature_min, MAX(temperature) AS temperature_max,
        MIN(co_gt) AS co_gt_min, MAX(co_gt) AS co_gt_max
 FROM timed WHERE measured_at IS NOT NULL
-GROUP BY station_id, date_trunc('hour', measured_at);
+GROUP BY station_id, date_trunc('hour', timezone('UTC', measured_at));

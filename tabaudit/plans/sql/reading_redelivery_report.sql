@@ -1,6 +1,6 @@
 -- Reading ids with two or more distinct versions, when they arrived and what changed.
 WITH versions AS (SELECT DISTINCT * FROM air_readings),
-g AS (SELECT reading_id, COUNT(*) AS n_versions, MIN(received_at) AS first_received, MAX(received_at) AS last_received,
+g AS (SELECT reading_id, COUNT(*) AS n_versions, timezone('UTC', MIN(received_at)) AS first_received, timezone('UTC', MAX(received_at)) AS last_received,
   list_filter([CASE WHEN MIN(station_id) <> MAX(station_id) OR (COUNT(station_id) > 0 AND COUNT(station_id) < COUNT(*)) THEN 'station_id' END,
     CASE WHEN MIN(reading_date) <> MAX(reading_date) OR (COUNT(reading_date) > 0 AND COUNT(reading_date) < COUNT(*)) THEN 'reading_date' END,
     CASE WHEN MIN(reading_time) <> MAX(reading_time) OR (COUNT(reading_time) > 0 AND COUNT(reading_time) < COUNT(*)) THEN 'reading_time' END,

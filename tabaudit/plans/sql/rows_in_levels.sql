@@ -1,2 +1,2 @@
 -- Readings measured on one of the allowed days, exact text match.
-SELECT * FROM air_readings WHERE reading_date IN ('3/10/2021', '3/11/2021', '3/12/2021');
+SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM air_readings WHERE reading_date IN ('3/10/2021', '3/11/2021', '3/12/2021');
