@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import describe_schema, select_by_type
-from tabaudit.functions.predicates import count_where, in_levels, in_range, is_missing
+from tabaudit.functions.predicates import count_where, in_levels, in_range
 from tabaudit.functions.timeparse import measurement_time, parse_mdy_date, seconds_between
 from tabaudit.operators.checks import LevelsCheck, MissingCheck, RangeCheck, apply_checks, outcome, sample_outcomes
 from tabaudit.operators.cleaning import nullify_sentinels
@@ -386,3 +386,29 @@ def date_counts_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = air_date_counts(spark, data_dir)
     return from_pandas(spark, to_pandas(counts), schema=counts.schema)
+
+
+def station_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and measurement day: how many of the 24 hours delivered a reading.
+
+    Uses the parsed UTC measurement time (readings without one are left out)
+    and counts each hour once however many readings it has, so a station that
+    reports every minute and one that reports hourly both reach 24.  The
+    distinct (station, day, hour) triples are found with partial aggregation
+    before the shuffle, so a minute-level station adds no skew.
+    """
+    seconds = F.unix_seconds(measurement_time(F.col("reading_date"), F.col("reading_time")))
+    hours = (
+        readings(spark, data_dir)
+        .select(
+            "station_id",
+            F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).alias("day"),
+            F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int").alias("hour"),
+        )
+        .filter(F.col("day").isNotNull())
+        .distinct()
+    )
+    return hours.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        (F.count(F.lit(1)) / F.lit(24.0)).alias("coverage"),
+    )
