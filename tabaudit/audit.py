@@ -13,8 +13,8 @@ further Spark call::
         .df
     )
 
-Summaries return lazy DataFrames; call :func:`tabaudit.sources.to_pandas`
-to bring a small result to the driver.  Bad arguments are reported and the
+Summaries return lazy DataFrames; pass ``as_pandas=True`` (or call
+:func:`tabaudit.sources.to_pandas`) to bring a small result to the driver.  Bad arguments are reported and the
 table is returned unchanged (checks) or ``None`` (summaries); pass
 ``strict=True`` to raise instead.
 """
@@ -32,7 +32,7 @@ from tabaudit.operators.checks import CheckError, LevelsCheck, MissingCheck, Ran
 from tabaudit.operators.cleaning import nullify_sentinels
 from tabaudit.operators.summaries import SummaryError, extrema, frequencies
 from tabaudit.sources.csv import read_csv
-from tabaudit.sources.pandas_io import from_pandas
+from tabaudit.sources.pandas_io import from_pandas, to_pandas
 
 log = logging.getLogger(__name__)
 
@@ -78,18 +78,29 @@ class Audit:
     def check_missing(self, col_name: str, name: str | None = None) -> Audit:
         return self._with(apply_checks(self._df, [MissingCheck(col_name, name)], self.strict))
 
-    def get_min_max(self, col_name: str | None = None, group_col: str | None = None) -> DataFrame | None:
-        """Min and max of one numeric column or all of them, optionally per group."""
+    def get_min_max(
+        self, col_name: str | None = None, group_col: str | None = None, as_pandas: bool = False
+    ) -> DataFrame | pd.DataFrame | None:
+        """Min and max of one numeric column or all of them, optionally per group.
+
+        ``as_pandas=True`` copies the (row-capped) result to pandas.
+        """
         try:
-            return extrema(self._df, col_name, group_col)
+            result = extrema(self._df, col_name, group_col)
         except SummaryError as exc:
             if self.strict:
                 raise
             log.warning("min/max skipped: %s", exc)
             return None
+        return to_pandas(result) if as_pandas else result
+
+    def get_counts(
+        self, col1: str, col2: str | None = None, as_pandas: bool = False
+    ) -> DataFrame | pd.DataFrame | None:
+        """Sorted frequency table of one or two string columns.
 
-    def get_counts(self, col1: str, col2: str | None = None) -> DataFrame | None:
-        """Sorted frequency table of one or two string columns."""
+        ``as_pandas=True`` copies the (row-capped) result to pandas.
+        """
         cols = [col1] if col2 is None else [col1, col2]
         for c in cols:
             dt = field_type(self._df, c)
@@ -99,4 +110,5 @@ class Audit:
                     raise CheckError(msg)
                 log.warning("counts skipped: %s", msg)
                 return None
-        return frequencies(self._df, *cols)
+        result = frequencies(self._df, *cols)
+        return to_pandas(result) if as_pandas else result

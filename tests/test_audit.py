@@ -88,3 +88,10 @@ def test_summaries(export):
 def test_transform_keeps_chaining(export):
     out = export.transform(lambda df: df.filter(F.col("T") > 0)).check_missing("RH")
     assert out.df.count() == 3 and "RH_is_missing" in out.df.columns
+
+
+def test_summaries_as_pandas(export):
+    pdf = export.get_counts("Date", as_pandas=True)
+    assert list(pdf.columns) == ["Date", "count"] and len(pdf) == 3
+    mm = export.get_min_max("T", as_pandas=True)
+    assert float(mm.loc[0, "T_max"]) == 41.9
