@@ -14,9 +14,9 @@ further Spark call::
     )
 
 Summaries return lazy DataFrames; pass ``as_pandas=True`` (or call
-:func:`tabaudit.sources.to_pandas`) to bring a small result to the driver.  Bad arguments are reported and the
-table is returned unchanged (checks) or ``None`` (summaries); pass
-``strict=True`` to raise instead.
+:func:`tabaudit.sources.to_pandas`) to bring a small result to the driver.
+Bad arguments are reported and the table is returned unchanged (checks) or
+``None`` (summaries); pass ``strict=True`` to raise instead.
 """
 
 from __future__ import annotations
