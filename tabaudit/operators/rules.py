@@ -64,7 +64,8 @@ def rule_status(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     A join of the rules with the tables' schemas, computed by Spark.
     """
     spark = rules.sparkSession
-    schemas = schema_table(spark, tables)
+    # One row per column of the target tables: a bound fixed by their schemas.
+    schemas = F.broadcast(schema_table(spark, tables))
     r = rules.filter(F.col("active")).alias("r")
     s = schemas.alias("s")
     joined = r.join(

@@ -188,7 +188,7 @@ def file_summary(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) ->
         )
     )
     heads = file_headers(lines)
-    return heads.join(counts, "file_name", "left").select(
+    return heads.join(broadcast_if_small(counts), "file_name", "left").select(
         "file_name",
         station_of_file(F.col("file_name")).alias("station_id"),
         "has_index_column",
