@@ -76,8 +76,8 @@ def check_suite(df: DataFrame) -> DataFrame:
     return apply_checks(nullify_sentinels(df, SENTINEL), CHECK_SUITE, strict=True)
 
 
-def suite_flags(df: DataFrame) -> dict:
-    """The suite's flag expressions over a cleaned readings frame."""
+def suite_flags() -> dict:
+    """The suite's flag expressions, to evaluate over cleaned readings."""
     return {c.flag_name(): c.expr() for c in CHECK_SUITE}
 
 
@@ -285,7 +285,7 @@ def station_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_check_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """True, false and NULL counts of each suite check per station, with the pass share."""
     df = cleaned(spark, data_dir)
-    counts = flag_counts(df, suite_flags(df), by=["station_id"])
+    counts = flag_counts(df, suite_flags(), by=["station_id"])
     share = F.try_divide(F.col("n_true").cast("double"), (F.col("n_true") + F.col("n_false")).cast("double"))
     return counts.withColumn("pass_share", share)
 
