@@ -85,3 +85,16 @@ def test_upsert_job_equals_latest_per_id(spark, odd_dir):
     expected = air.current_readings(spark, odd_dir)
     assert merged.count() == expected.count() == merged.select("reading_id").distinct().count()
     assert merged.exceptAll(expected).count() == 0
+
+
+def test_snapshot_ignores_a_half_written_version(spark, scratch):
+    df = deliveries(spark)
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.merge_latest(df.filter("id = 1"), "id", "received_at")
+    # A merge that died before its commit leaves a folder without _SUCCESS.
+    df.limit(1).write.parquet(table.version_path(1))
+    (spark.sparkContext._jvm.java.io.File(f"{table.version_path(1)}/_SUCCESS")).delete()
+    assert table.versions() == [0]
+    merged = table.merge_latest(df.filter("id = 2"), "id", "received_at")
+    assert table.versions() == [0, 1]
+    assert sorted(r["id"] for r in merged.collect()) == [1, 2]
