@@ -64,10 +64,12 @@ RANGE_FLAGS = ("temperature_in_range", "c6h6_gt_in_range", "rel_humidity_in_rang
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table as delivered."""
     return load(spark, data_dir, READINGS)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with -200 turned into NULL in every numeric column (not written)."""
     return nullify_sentinels(readings(spark, data_dir), SENTINEL)
 
 

@@ -11,6 +11,7 @@ LINES = "air_csv_lines"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the CSV exports."""
     return load(spark, data_dir, LINES)
 
 

@@ -49,6 +49,7 @@ QB_BOARD = Leaderboard(
 
 
 def weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly player statistics as exported."""
     return load(spark, data_dir, WEEKS)
 
 
@@ -61,6 +62,7 @@ def regular_season_rows(df: DataFrame, positions: tuple[str, ...]) -> DataFrame:
 
 
 def qb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-season quarterback rows of 2005 to 2023, copies kept."""
     return regular_season_rows(weeks(spark, data_dir), ("QB",))
 
 

@@ -32,6 +32,7 @@ def rule_targets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steward's rules table."""
     return load(spark, data_dir, RULES)
 
 
