@@ -17,6 +17,12 @@ SHARED_SQL = {
     "air_stream_checks": "air_check_suite",
     "air_stream_upsert": "air_readings_upsert",
     "player_weeks_stream_leaderboard": "qb_leaderboard_completion",
+    "flagged_readings": "air_check_suite",
+    "cleaned": "air_sentinel_clean",
+    "wrapped_readings": "readings",
+    "text_range_check_skipped": "readings",
+    "qb_season_rows": "qb_season_table",
+    "date_counts_round_trip": "air_date_counts",
 }
 
 

@@ -19,7 +19,20 @@ class ResultTooLarge(RuntimeError):
     """A result has more rows than the cap allowed for a driver-side copy."""
 
 
-def _spark_type(dtype) -> T.DataType:
+# Spark types for the kinds pandas infers in object columns.
+OBJECT_KINDS = {
+    "boolean": T.BooleanType(),
+    "integer": T.LongType(),
+    "floating": T.DoubleType(),
+    "mixed-integer-float": T.DoubleType(),
+    "date": T.DateType(),
+    "datetime": T.TimestampType(),
+    "datetime64": T.TimestampType(),
+}
+
+
+def _spark_type(series: pd.Series) -> T.DataType:
+    dtype = series.dtype
     if pd.api.types.is_bool_dtype(dtype):
         return T.BooleanType()
     if pd.api.types.is_integer_dtype(dtype):
@@ -28,12 +41,12 @@ def _spark_type(dtype) -> T.DataType:
         return T.DoubleType()
     if pd.api.types.is_datetime64_any_dtype(dtype):
         return T.TimestampType()
-    return T.StringType()
+    return OBJECT_KINDS.get(pd.api.types.infer_dtype(series, skipna=True), T.StringType())
 
 
 def pandas_schema(pdf: pd.DataFrame) -> T.StructType:
-    """Spark schema for a pandas frame's dtypes; every column nullable."""
-    return T.StructType([T.StructField(str(n), _spark_type(d), True) for n, d in pdf.dtypes.items()])
+    """Spark schema for a pandas frame; object columns typed by their values; all nullable."""
+    return T.StructType([T.StructField(str(n), _spark_type(pdf[n]), True) for n in pdf.columns])
 
 
 def from_pandas(spark: SparkSession, pdf: pd.DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
