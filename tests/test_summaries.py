@@ -176,3 +176,17 @@ def test_approx_quantiles_of_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
     row = approx_quantiles(df, ["x"]).first()
     assert row["n_values"] == 0 and row["p50"] is None
+
+
+def test_wide_table_extrema_match_per_column(spark):
+    # 60 numeric columns give 120 aggregates, past whole-stage codegen's field limit.
+    cols = [f"c{i}" for i in range(60)]
+    df = spark.range(400).select(
+        (F.col("id") % 7).alias("g"), *[((F.col("id") * (i + 3)) % 101 - 50).cast("double").alias(c) for i, c in enumerate(cols)]
+    )
+    wide = extrema(df, cols, by="g")
+    assert len(wide.columns) == 121
+    for c in ("c0", "c31", "c59"):
+        one = extrema(df, c, by="g")
+        picked = wide.select("g", f"{c}_min", f"{c}_max")
+        assert picked.exceptAll(one).count() == 0 and one.exceptAll(picked).count() == 0
