@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import column
+from tabaudit.operators.joins import broadcast_if_small
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def version_report(
     key: str,
     time_col: str,
     compare: Sequence[str] | None = None,
+    time_identifies_version: bool = False,
 ) -> DataFrame:
     """Keys delivered in two or more distinct versions, and what changed.
 
@@ -67,9 +69,26 @@ def version_report(
     versions: min and max differ, or some versions are NULL and others not
     (NaN equals NaN).  One de-duplicating aggregate and one grouped aggregate,
     both partially aggregated.
+
+    When rows equal in ``key`` and ``time_col`` are known to be identical
+    (``time_identifies_version``), a key has two versions exactly when its
+    earliest and latest times differ.  Those keys are found first with a
+    narrow aggregate of key and time only, and only their rows are
+    de-duplicated and compared.  The set of such keys is broadcast after a
+    bounded count, so while it is within the bound the full rows of the
+    table are never shuffled; beyond it the filter is a shuffle join.
     """
     cols = compare if compare is not None else [c for c in df.columns if c not in (key, time_col)]
-    versions = df.distinct()
+    source = df
+    if time_identifies_version:
+        redelivered = (
+            df.groupBy(column(key))
+            .agg(F.min(column(time_col)).alias("_first"), F.max(column(time_col)).alias("_last"))
+            .filter(F.col("_first") != F.col("_last"))
+            .select(column(key))
+        )
+        source = df.join(broadcast_if_small(redelivered), key, "left_semi")
+    versions = source.distinct()
     aggs = [
         F.count(F.lit(1)).alias("n_versions"),
         F.min(column(time_col)).alias("first_received"),

@@ -365,8 +365,12 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading ids delivered in two or more versions, when, and which columns changed."""
-    return version_report(readings(spark, data_dir), "reading_id", "received_at")
+    """Reading ids delivered in two or more versions, when, and which columns changed.
+
+    Deliveries of a reading that arrived at the same instant are identical
+    copies, so only ids with more than one arrival time are examined in full.
+    """
+    return version_report(readings(spark, data_dir), "reading_id", "received_at", time_identifies_version=True)
 
 
 

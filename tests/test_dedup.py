@@ -48,6 +48,13 @@ def test_version_report(spark):
     assert out[1]["first_received"] == at(0) and out[1]["last_received"] == at(9)
 
 
+def test_version_report_prefilter_gives_the_same(spark):
+    df = deliveries(spark)
+    a = version_report(df, "id", "received_at")
+    b = version_report(df, "id", "received_at", time_identifies_version=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_duplicate_keys(spark):
     out = duplicate_keys(deliveries(spark), ["id", "received_at"]).collect()
     assert sorted((r["id"], r["copies"]) for r in out) == [(1, 2), (2, 2)]

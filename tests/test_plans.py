@@ -77,6 +77,7 @@ def same(a, b):
         lambda df: group_measures(df, ["k"], ["v"]),
         lambda df: latest_per_key(df, "k", "t"),
         lambda df: version_report(df, "k", "t"),
+        lambda df: version_report(df.withColumn("t", F.col("t") % 3), "k", "t", time_identifies_version=True),
     ],
 )
 def test_results_survive_repartitioning_and_a_hot_key(spark, build):
