@@ -344,8 +344,12 @@ def station_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with identical repeated rows removed; redeliveries kept."""
-    return distinct_rows(readings(spark, data_dir))
+    """Readings with identical repeated rows removed; redeliveries kept.
+
+    Identical rows share their reading id, so only ids that occur more than
+    once are de-duplicated in full.
+    """
+    return distinct_rows(readings(spark, data_dir), key="reading_id")
 
 
 def air_readings_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

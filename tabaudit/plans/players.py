@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabaudit.functions.predicates import in_levels, in_range
 from tabaudit.functions.ratios import ratio
 from tabaudit.operators.checks import LevelsCheck, MissingCheck, RangeCheck, apply_checks
-from tabaudit.operators.dedup import duplicate_keys
+from tabaudit.operators.dedup import distinct_rows, duplicate_keys
 from tabaudit.operators.ranking import Leaderboard, group_measures, top_k, top_per_group
 from tabaudit.operators.summaries import extrema, frequencies
 from tabaudit.plans.common import dataset_output, load
@@ -66,14 +66,18 @@ def qb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular_season_rows(weeks(spark, data_dir), ("QB",))
 
 
-def unique_weeks(df: DataFrame) -> DataFrame:
+def unique_weeks(df: DataFrame, wide: bool = False) -> DataFrame:
     """Each exported player week once.
 
-    Copies of a week are identical rows, so ``distinct`` over the columns in
-    use keeps one of each; unlike ``dropDuplicates`` on the key (a sort-based
-    ``first`` per column), it is a hash aggregate with every column as a key.
+    Copies of a week are identical rows, so a distinct over the columns in
+    use keeps one of each (a hash aggregate with every column as a key,
+    unlike ``dropDuplicates`` on the key, a sort-based ``first`` per column).
+    For ``wide`` rows (all columns kept), copies sharing ``player_id,
+    season, week`` are found first from the key alone, so only weeks exported
+    more than once are shuffled in full; narrow selections shuffle little
+    either way and take the plain distinct.
     """
-    return df.distinct()
+    return distinct_rows(df, key=list(WEEK_KEY)) if wide else distinct_rows(df)
 
 
 # --- quarterback leaderboards ------------------------------------------------
@@ -255,7 +259,7 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_weeks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop exported copies, flag basic validity, write partitioned by season."""
-    df = unique_weeks(weeks(spark, data_dir))
+    df = unique_weeks(weeks(spark, data_dir), wide=True)
     flagged = apply_checks(
         df,
         [

@@ -105,3 +105,14 @@ def test_snapshot_ignores_a_half_written_version(spark, scratch):
     merged = table.merge_latest(df.filter("id = 2"), "id", "received_at")
     assert table.versions() == [0, 1]
     assert sorted(r["id"] for r in merged.collect()) == [1, 2]
+
+
+def test_keyed_distinct_equals_plain_distinct(spark):
+    rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "b", 1.0), (2, "c", float("nan")), (2, "c", float("nan")),
+            (None, "n", None), (None, "n", None), (3, None, 2.0)]
+    df = spark.createDataFrame(rows, "k int, s string, v double")
+    plain = df.distinct()
+    for bound in (10, 1):  # broadcast path, then the plain fallback
+        keyed = distinct_rows(df, key="k", max_keys=bound)
+        assert keyed.count() == plain.count() == 5
+        assert keyed.exceptAll(plain).count() == 0 and plain.exceptAll(keyed).count() == 0
