@@ -4,10 +4,12 @@ Spark alone has no MERGE for plain parquet, so the current table is stored as
 complete snapshots ``v000000000000``, ``v000000000001``... under one folder.
 A snapshot counts once Spark's job commit has written its ``_SUCCESS``
 marker; the highest committed snapshot is the current table.  A merge reads
-the snapshot before its version, combines it with the new rows in one
-partially-aggregated ``max_by`` per key, and writes the next snapshot, so a
-failed or repeated merge never leaves a half-written current table and
-replaying the same batch under the same version gives the same snapshot.
+the snapshot before its version, keeps the latest row per key of the new
+rows and of the stored rows with the same keys (a partially aggregated
+``max_by``), carries the other stored rows over unchanged, and writes the
+next snapshot, so a failed or repeated merge never leaves a half-written
+current table and replaying the same batch under the same version gives
+the same snapshot.
 
 Old snapshots are kept; choosing how many to retain is left to the owner of
 the folder.
@@ -18,8 +20,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabaudit.operators.dedup import latest_per_key
+from tabaudit.operators.joins import has_at_most
 
 _VERSION = re.compile(r"^v(\d{12})$")
 
@@ -60,19 +64,41 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.version_path(vs[-1]))
 
-    def merge_latest(self, rows: DataFrame, key: str, order_col: str, version: int | None = None) -> DataFrame:
+    def merge_latest(
+        self,
+        rows: DataFrame,
+        key: str,
+        order_col: str,
+        version: int | None = None,
+        max_batch_keys: int = 1_000_000,
+    ) -> DataFrame:
         """Merge ``rows`` so each key keeps its row with the latest ``order_col``.
 
         ``version`` numbers the new snapshot (a stream passes its batch id so
         that a replayed batch rewrites the same snapshot); by default it is the
-        next free number.  Returns the new current table.
+        next free number.  Only keys present in ``rows`` can change: when a
+        bounded count shows at most ``max_batch_keys`` of them, they are
+        broadcast, rows of all other keys are carried over without a shuffle,
+        and only the touched keys are re-aggregated.  Returns the new current
+        table.
         """
         existing = self.versions()
         if version is None:
             version = existing[-1] + 1 if existing else 0
         base = self.current(before=version)
-        combined = rows if base is None else base.unionByName(rows.select(*base.columns))
-        merged = latest_per_key(combined, key, order_col)
+        if base is None:
+            merged = latest_per_key(rows, key, order_col)
+        else:
+            batch = latest_per_key(rows.select(*base.columns), key, order_col)
+            keys = batch.select(F.col(key).alias("_key"))
+            if has_at_most(keys, max_batch_keys):
+                small = F.broadcast(keys)
+                match = F.col(key).eqNullSafe(F.col("_key"))
+                kept = base.join(small, match, "left_anti")
+                touched = base.join(small, match, "left_semi")
+                merged = kept.unionByName(latest_per_key(touched.unionByName(batch), key, order_col))
+            else:
+                merged = latest_per_key(base.unionByName(batch), key, order_col)
         target = self.version_path(version)
         merged.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

@@ -116,3 +116,14 @@ def test_keyed_distinct_equals_plain_distinct(spark):
         keyed = distinct_rows(df, key="k", max_keys=bound)
         assert keyed.count() == plain.count() == 5
         assert keyed.exceptAll(plain).count() == 0 and plain.exceptAll(keyed).count() == 0
+
+
+def test_snapshot_merge_paths_agree(spark, scratch):
+    df = deliveries(spark)
+    whole = latest_per_key(df, "id", "received_at")
+    for bound in (100, 0):  # broadcast of the batch keys, then the plain re-aggregation
+        table = SnapshotTable(spark, f"{scratch}/b{bound}")
+        table.merge_latest(df.filter("id = 1"), "id", "received_at", max_batch_keys=bound)
+        table.merge_latest(df.filter("id <> 1 OR v = 5.1"), "id", "received_at", max_batch_keys=bound)
+        out = table.current()
+        assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0
