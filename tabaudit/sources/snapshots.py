@@ -77,10 +77,10 @@ class SnapshotTable:
         ``version`` numbers the new snapshot (a stream passes its batch id so
         that a replayed batch rewrites the same snapshot); by default it is the
         next free number.  Only keys present in ``rows`` can change: when a
-        bounded count shows at most ``max_batch_keys`` of them, they are
-        broadcast, rows of all other keys are carried over without a shuffle,
-        and only the touched keys are re-aggregated.  Returns the new current
-        table.
+        bounded count shows at most ``max_batch_keys`` of them (and at most a
+        quarter of the stored rows), they are broadcast, rows of all other
+        keys are carried over without a shuffle, and only the touched keys
+        are re-aggregated.  Returns the new current table.
         """
         existing = self.versions()
         if version is None:
@@ -91,7 +91,10 @@ class SnapshotTable:
         else:
             batch = latest_per_key(rows.select(*base.columns), key, order_col)
             keys = batch.select(F.col(key).alias("_key"))
-            if has_at_most(keys, max_batch_keys):
+            # Carrying rows over pays when the batch touches few of them; the
+            # stored row count comes from the parquet footers.
+            bound = min(max_batch_keys, base.count() // 4)
+            if bound > 0 and has_at_most(keys, bound):
                 small = F.broadcast(keys)
                 match = F.col(key).eqNullSafe(F.col("_key"))
                 kept = base.join(small, match, "left_anti")

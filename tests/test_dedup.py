@@ -121,9 +121,11 @@ def test_keyed_distinct_equals_plain_distinct(spark):
 def test_snapshot_merge_paths_agree(spark, scratch):
     df = deliveries(spark)
     whole = latest_per_key(df, "id", "received_at")
+    base = spark.range(100, 140).selectExpr("id", "timestamp'2021-03-10 12:00:00' AS received_at", "1.0 AS v", "'b' AS s")
+    whole = latest_per_key(df.unionByName(base), "id", "received_at")
     for bound in (100, 0):  # broadcast of the batch keys, then the plain re-aggregation
         table = SnapshotTable(spark, f"{scratch}/b{bound}")
-        table.merge_latest(df.filter("id = 1"), "id", "received_at", max_batch_keys=bound)
+        table.merge_latest(df.filter("id = 1").unionByName(base), "id", "received_at", max_batch_keys=bound)
         table.merge_latest(df.filter("id <> 1 OR v = 5.1"), "id", "received_at", max_batch_keys=bound)
         out = table.current()
         assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0
