@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.operators.dedup import latest_per_key
-from tabaudit.operators.joins import has_at_most
 
 _VERSION = re.compile(r"^v(\d{12})$")
 
@@ -76,9 +75,9 @@ class SnapshotTable:
 
         ``version`` numbers the new snapshot (a stream passes its batch id so
         that a replayed batch rewrites the same snapshot); by default it is the
-        next free number.  Only keys present in ``rows`` can change: when a
-        bounded count shows at most ``max_batch_keys`` of them (and at most a
-        quarter of the stored rows), they are broadcast, rows of all other
+        next free number.  Only keys present in ``rows`` can change: when the
+        batch has at most ``max_batch_keys`` rows and at most a quarter as
+        many as the stored table, its keys are broadcast, rows of all other
         keys are carried over without a shuffle, and only the touched keys
         are re-aggregated.  Returns the new current table.
         """
@@ -89,19 +88,20 @@ class SnapshotTable:
         if base is None:
             merged = latest_per_key(rows, key, order_col)
         else:
-            batch = latest_per_key(rows.select(*base.columns), key, order_col)
-            keys = batch.select(F.col(key).alias("_key"))
-            # Carrying rows over pays when the batch touches few of them; the
-            # stored row count comes from the parquet footers.
+            rows = rows.select(*base.columns)
+            # Carrying stored rows over pays when the batch is small next to
+            # the table.  A batch has no more keys than rows, so its row count
+            # bounds the broadcast; both counts come cheaply from parquet footers
+            # or the batch itself.
             bound = min(max_batch_keys, base.count() // 4)
-            if bound > 0 and has_at_most(keys, bound):
-                small = F.broadcast(keys)
+            if 0 < rows.count() <= bound:
+                small = F.broadcast(rows.select(F.col(key).alias("_key")).distinct())
                 match = F.col(key).eqNullSafe(F.col("_key"))
                 kept = base.join(small, match, "left_anti")
                 touched = base.join(small, match, "left_semi")
-                merged = kept.unionByName(latest_per_key(touched.unionByName(batch), key, order_col))
+                merged = kept.unionByName(latest_per_key(touched.unionByName(rows), key, order_col))
             else:
-                merged = latest_per_key(base.unionByName(batch), key, order_col)
+                merged = latest_per_key(base.unionByName(rows), key, order_col)
         target = self.version_path(version)
         merged.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
