@@ -22,3 +22,9 @@ def test_run_a_job_to_parquet(spark, sf001, scratch):
     expected = players.qb_leaderboard_completion(spark, sf001)
     assert written.columns == expected.columns
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_show_prints_rows(spark, sf001, capsys):
+    assert main(["air_date_counts", sf001, "--show", "3"], spark=spark) == 0
+    out = capsys.readouterr().out
+    assert "reading_date" in out and "only showing top 3 rows" in out
