@@ -8,6 +8,9 @@
 * ``tabaudit.plans``: ready-to-run jobs over a folder of parquet tables.
 * ``tabaudit.streaming``: the same checks and summaries on arriving rows.
 * ``tabaudit.Audit``: a fluent, immutable wrapper for interactive checks.
+
+``python -m tabaudit list`` lists the jobs; ``python -m tabaudit <job>
+<data_dir> [--output PATH]`` runs one.
 """
 
 from tabaudit.audit import Audit

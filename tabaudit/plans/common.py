@@ -21,5 +21,7 @@ def dataset_output(spark: SparkSession, job: str, data_dir: str) -> str:
     data replaces its earlier output and never mixes with another dataset's.
     """
     tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    # URIs (hdfs://, s3a://...) identify themselves; local paths are made absolute.
+    ident = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(ident.rstrip("/").encode()).hexdigest()[:10]
     return output_path(spark, f"{job}/{tag}-{digest}")
