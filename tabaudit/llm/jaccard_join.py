@@ -110,28 +110,10 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 label[label == label[other]] = label[i]
 
 
-def jaccard_components(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    words: int = 5,
-    percent: int = 80,
-    buckets: int = 1 << 20,
-    block_shingles: int = 2_000_000,
-) -> DataFrame:
-    """For every row its id, ``n_shingles`` and ``component_id``.
-
-    Two documents link when the Jaccard similarity of their sets of
-    ``words``-word shingles is ``percent`` hundredths or more; words are
-    compared without regard to the case of ASCII letters.  ``component_id`` is
-    the smallest id reachable by links.  A text with fewer words is one
-    shingle.  Null texts and texts without words have no shingles, link to
-    nothing and keep their own id.  Rows with equal ids and different texts
-    are compared as different documents.
-
-    ``buckets`` is the size of the shingle count and ``block_shingles`` bounds
-    the shingles of a block of rows; neither changes the result.
-    """
+def _rooted_classes(
+    docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, buckets: int, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Id, number of shingles and class of every row; member, least id and component of every class."""
     crowding = shingle_crowding(docs, text_col, words, buckets)
 
     @pandas_udf("struct<n: int, class: long, prefix: array<long>>")
@@ -164,7 +146,7 @@ def jaccard_components(
     classes = (
         profiles.where("class is not null")
         .groupBy("class")
-        .agg(F.min(F.struct("id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
+        .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
     )
 
     # Neighbours by size among the classes with a common shingle in their prefixes.
@@ -190,7 +172,33 @@ def jaccard_components(
     )
 
     components = connected_components(links).withColumnRenamed("node", "class")
-    rooted = classes.select("class", "least_id").join(components, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    rooted = classes.select("class", "member", "least_id").join(components, "class", "left")
+    return profiles, rooted.withColumn("root", F.coalesce("root", "class"))
+
+
+def jaccard_components(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    percent: int = 80,
+    buckets: int = 1 << 20,
+    block_shingles: int = 2_000_000,
+) -> DataFrame:
+    """For every row its id, ``n_shingles`` and ``component_id``.
+
+    Two documents link when the Jaccard similarity of their sets of
+    ``words``-word shingles is ``percent`` hundredths or more; words are
+    compared without regard to the case of ASCII letters.  ``component_id`` is
+    the smallest id reachable by links.  A text with fewer words is one
+    shingle.  Null texts and texts without words have no shingles, link to
+    nothing and keep their own id.  Rows with equal ids and different texts
+    are compared as different documents.
+
+    ``buckets`` is the size of the shingle count and ``block_shingles`` bounds
+    the shingles of a block of rows; neither changes the result.
+    """
+    profiles, rooted = _rooted_classes(docs, id_col, text_col, words, percent, buckets, block_shingles)
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     labels = rooted.join(least, "root").select("class", "component_id")
     return profiles.join(labels, "class", "left").select(
@@ -198,3 +206,26 @@ def jaccard_components(
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
     )
+
+
+def keep_representatives(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    percent: int = 80,
+    buckets: int = 1 << 20,
+    block_shingles: int = 2_000_000,
+) -> DataFrame:
+    """One row of each component of :func:`jaccard_components`, with all columns.
+
+    The smallest id stays (a null id only where there is no other), and one of
+    several rows with equal id and text.  Texts without words all stay.
+    """
+    _, rooted = _rooted_classes(docs, id_col, text_col, words, percent, buckets, block_shingles)
+    chosen = rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen")
+    text, has_words = F.col(f"`{text_col}`"), F.col(f"`{text_col}`").rlike(r"[^\x20\x09-\x0D]")
+    hashed = docs.where(has_words).withColumn("__text_hash", F.xxhash64(text))
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("__chosen.id")) & (F.col("__text_hash") == F.col("__chosen.text_hash"))
+    kept = hashed.join(chosen, same, "left_semi").dropDuplicates([id_col, "__text_hash"]).drop("__text_hash")
+    return kept.unionByName(docs.where(~has_words | text.isNull()))

@@ -9,10 +9,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.llm import byte_bpe, jaccard_join, quality_rules, ring_shards, token_counts
+from tabaudit.llm import (
+    benchmark_overlap,
+    byte_bpe,
+    chat_windows,
+    jaccard_join,
+    license_scan,
+    personal_data,
+    quality_model,
+    quality_rules,
+    ring_shards,
+    token_counts,
+)
 from tabaudit.sources.tables import read_table
 
 SHARDS = 40
@@ -42,6 +53,61 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join.jaccard_components(read_table(spark, sf_dir, "documents"), words=4, percent=85)
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is good, by its text and its site, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source", "lang")
+    model = quality_model.fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def _joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind of what the exact rules find, and all spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+    base = F.filter("personal_data", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(_joined_spans(base).cast("binary"), 256).alias("base_sha256"),
+        _joined_spans(F.col("personal_data")).alias("spans"),
+    )
+
+
+def report_chat_windows(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations in ``turns``, read back from their formatted windows."""
+    windows = chat_windows.format_windows(turns)
+    own = chat_windows.read_turns(F.col("text"), F.col("n_context"))
+    read = windows.select(
+        "conv_id",
+        "window",
+        "n_turns",
+        F.length("text").cast("long").alias("chars"),
+        F.array_join(F.transform(own, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+        F.array_join(chat_windows.read_learned(F.col("text"), F.col("loss")), "").alias("learned"),
+    )
+    in_order = lambda name: F.array_join(F.array_sort(F.collect_list(F.struct("window", name)))[name], "")
+    whole = read.groupBy("conv_id").agg(
+        F.sum("n_turns").cast("long").alias("n_turns"),
+        in_order("turns").alias("turns"),
+        in_order("learned").alias("learned"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.col("turns").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text counts of every document, the two basic limits on them, and the verdict of the rule cascade."""
     docs = quality_rules.count_text(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -59,6 +125,13 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, exactly or nearly: one row for each document and item."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    matched = benchmark_overlap.match_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+    return matched.select("doc_id", F.inline("benchmark_matches")).withColumnRenamed("item", "item_id")
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of 4,096 tokens."""
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
@@ -71,6 +144,11 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License texts in documents: one row for each document and license."""
+    return license_scan.find_licenses(read_table(spark, sf_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A shard and a slot for every document; row counts of shards differ by one at most."""
     placed = ring_shards.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabaudit.sources.tables import shared_dir
+from tabaudit.sources.tables import fresh_path, shared_dir, write_table
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -14,3 +14,12 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own in the shared folder.
+
+    Unlike a checkpoint it has a known size, from which Spark decides whether a
+    join can broadcast it.
+    """
+    return write_table(df, fresh_path(df.sparkSession, name))

@@ -14,6 +14,8 @@ import numpy as np
 _RNG = np.random.Generator(np.random.PCG64(20_240_117))  # fixed: hashes agree between tasks
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_IS_SPACE_OR_MARK = np.zeros(256, bool)
+_IS_SPACE_OR_MARK[:128] = [not chr(b).isalnum() for b in range(128)]
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[_IS_SPACE] = 0
 _BYTE_LOWER = _BYTE.copy()
@@ -64,15 +66,18 @@ def _slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 class WordHashes:
     """Word hashes of several texts: those of text ``i`` are ``hashes[first[i]:first[i + 1]]``."""
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = True):
+    def __init__(self, texts: Sequence[str | None], lower: bool = True, marks: bool = True):
+        """Without ``marks``, ASCII punctuation separates words as white space does."""
         encoded = [(t or "").encode() for t in texts]
         self.data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
         sizes = np.array([len(e) + 1 for e in encoded], np.int64)
         self.byte_first = np.concatenate([[0], np.cumsum(sizes)])
         table = _BYTE_LOWER if lower else _BYTE
+        between = _IS_SPACE if marks else _IS_SPACE_OR_MARK
+        table = np.where(between, np.uint64(0), table)
         hashes, starts = [], []
         for at, part in _slices(self.data):
-            edges = np.flatnonzero(np.diff(np.concatenate([[True], _IS_SPACE[part], [True]])))
+            edges = np.flatnonzero(np.diff(np.concatenate([[True], between[part], [True]])))
             begin, end = edges[::2], edges[1::2]
             powers, inverse = _powers(len(part) + 1)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[part] * powers[: len(part)], dtype=np.uint64)])

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tabaudit.llm.jaccard_join import jaccard_components
+from tabaudit.llm.jaccard_join import jaccard_components, keep_representatives
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -63,3 +63,15 @@ def test_repeated_and_null_ids_and_empty_table(spark):
     out = sorted(map(tuple, jaccard_components(docs, buckets=4096).collect()), key=str)
     assert out == sorted([(None, 16, 5), (7, 16, 5), (7, 16, 5), (7, 1, 7), (5, 17, 5), (None, 0, None)], key=str)
     assert jaccard_components(docs.limit(0), buckets=4096).collect() == []
+
+
+def test_one_row_of_each_component_stays(spark):
+    rows = made_up_rows(4) * 2 + [(None, "ab cd ef"), (None, None)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, class int")
+    kept = keep_representatives(docs, buckets=4096)
+    assert kept.columns == docs.columns
+    with_words = [(i, t) for i, t in rows if t and t.split()]
+    expected = {c for i, _, c in brute_force([r for r in with_words if r[0] is not None], 5, 80)}
+    out = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(str(i) for i, t in out if t and t.split()) == sorted(map(str, [*expected, None]))
+    assert len([1 for _, t in out if not (t and t.split())]) == len(rows) - len(with_words)
