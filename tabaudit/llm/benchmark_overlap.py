@@ -136,7 +136,8 @@ def match_benchmark(
                         rows.append([dict(zip(("item", "similarity", "start_word"), hit, strict=True)) for hit in hits])
                 yield pd.Series(rows, dtype=object)
 
-        return found(F.col(f"`{text_col}`"))
+        # Marked so that Spark never repeats the search for a filter on its result.
+        return found.asNondeterministic()(F.col(f"`{text_col}`"))
 
     columns = [search(block) for block in _blocks(benchmark, item_col, item_text_col, block_items)]
     return docs.withColumn(matches_col, F.array_sort(F.concat(F.array().cast(MATCHES), *columns)))

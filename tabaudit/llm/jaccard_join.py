@@ -4,12 +4,13 @@ The join is a sparse product of the document-by-shingle matrix with its
 transpose, cut into blocks that can hold similar documents at all:
 
 1. Documents with equal shingle sets form a class; only classes are compared.
-2. Two sets of similarity ``t`` share a shingle among the first
-   ``n - ceil(t * n) + 1`` of each, in any order of all shingles.  The order
-   puts shingles last that fall into crowded buckets of a fixed-size count
-   over all documents, so widespread passages seldom bring classes together.
-3. Classes that share such a shingle, and whose sizes are within ``t`` of
-   each other, fall into one cluster.  All linked pairs lie inside clusters.
+2. Shingle hashes are cut into ranges, so many that more of them hold two
+   shingles or more than two linked sets of that size can have differences.
+   At least one of these holds the same shingles in both, and its content is a
+   key that both sets have.  Single common shingles are no keys, and passages
+   that many documents share seldom fill a range alone.
+3. Classes with a common key fall into one cluster.  All linked pairs lie
+   inside clusters.
 4. A cluster's incidence matrix is multiplied row by row.  A row need not be
    compared once it is in the same component as all others, so a large group
    of near copies costs a few rows, not all pairs.  Clusters too large for one
@@ -20,6 +21,7 @@ No step emits all pairs of a group, and none drops or caps any.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tabaudit.llm.components import connected_components
-from tabaudit.llm.stored import stored
+from tabaudit.llm.stored import stored, stored_table
 from tabaudit.llm.words import WordHashes, mix
 
-COUNTER_BLOCK = 4096
-
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
@@ -41,36 +41,53 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
         yield from map(np.unique, WordHashes(texts[low : low + 500]).shingles(words))
 
 
-def shingle_crowding(docs: DataFrame, text_col: str, words: int, buckets: int) -> np.ndarray:
-    """How crowded each bucket of shingle hashes is, over all documents, on a log scale.
+class RangeKeys:
+    """Keys of shingle sets, of which any two linked sets have one in common.
 
-    ``buckets`` fixes the size of what tasks exchange and the driver receives
-    (one byte for each bucket).
+    With similarity ``t``, sets of at most ``n / t`` shingles differ from one of
+    ``n`` in ``n * (1 - t) / t`` at most.  The number of ranges depends on a
+    size level, and a set has keys for its own level and for that of the
+    largest set it can link to.  Where no number of ranges would do for ranges
+    of two shingles (low similarities), those of one count, too.  A set that by
+    chance has too few such ranges also has the first ``n - ceil(t * n) + 1`` shingles as keys, of which two linked sets
+    share one in any order of all shingles.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(buckets, np.int32)
-        for batch in batches:
-            for found in shingle_sets(batch["text"].tolist(), words):
-                np.add.at(counts, (found & np.uint64(buckets - 1)).astype(np.int64), 1)
-        if counts.any():
-            parts = counts.reshape(-1, COUNTER_BLOCK)
-            yield pd.DataFrame({"block": np.arange(len(parts), dtype=np.int32), "counts": [p.tobytes() for p in parts]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, part in zip(batch["block"], batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(part, np.int32).astype(np.int64)
-        levels = [np.round(2 * np.log2(s + 1)).astype(np.uint8).tobytes() for s in sums.values()]
-        yield pd.DataFrame({"block": np.array(list(sums), np.int32), "levels": levels})
-
-    partial = docs.select(F.col(f"`{text_col}`").alias("text")).mapInPandas(count, "block int, counts binary")
-    summed = partial.repartition("block").mapInPandas(add, "block int, levels binary")
-    levels = np.zeros((buckets // COUNTER_BLOCK, COUNTER_BLOCK), np.uint8)
-    for block, part in summed.collect():
-        levels[block] = np.frombuffer(part, np.uint8)
-    return levels.ravel()
+    def __init__(self, percent: int):
+        self.percent, self.step = percent, max(1.7, 100 / percent)
+        wanted = 1.12 * (100 - percent) / percent
+        filled = {  # expected share of ranges with so many shingles or more, by the ranges for each shingle
+            2: lambda r: r * (1 - math.exp(-1 / r) * (1 + 1 / r)),
+            1: lambda r: r * (1 - math.exp(-1 / r)),
+        }
+        enough = [(r / 100, k) for k in (2, 1) for r in range(2, 200) if filled[k](r / 100) >= wanted]
+        self.ranges, self.fill = enough[0] if enough else (2.0, 1)
+
+    def level(self, n: int) -> int:
+        return math.ceil(math.log(n) / math.log(self.step) - 1e-9)
+
+    def keys(self, found: np.ndarray) -> np.ndarray:
+        """The keys of a sorted set."""
+        n = len(found)
+        if not n:
+            return found
+        out, fewest = [], n
+        for level in sorted({self.level(n), self.level(n * 100 // self.percent)}):
+            count = np.uint64(math.ceil(self.ranges * self.step**level) + 1)
+            place = ((found >> np.uint64(32)) * count) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            salt = mix(place[first] + (np.uint64(level + 1) << np.uint64(40)))
+            full = np.diff(np.append(first, n)) >= self.fill
+            out.append(mix(np.add.reduceat(found, first) ^ salt)[full])
+            fewest = min(fewest, int(full.sum()))
+        if fewest <= n * (100 - self.percent) // self.percent:
+            out.append(mix(found[: n + (-self.percent * n) // 100 + 1]))
+        return np.concatenate(out)
+
+
+def set_digest(found: np.ndarray) -> int:
+    """One number for a set; equal sets have equal numbers."""
+    return int(mix(np.array([found.sum(dtype=np.uint64) ^ np.uint64(len(found))])).view(np.int64)[0])
 
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -111,23 +128,28 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _rooted_classes(
-    docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, buckets: int, block_shingles: int
+    docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, block_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """Id, number of shingles and class of every row; member, least id and component of every class."""
-    crowding = shingle_crowding(docs, text_col, words, buckets)
-
-    @pandas_udf("struct<n: int, class: long, prefix: array<long>>")
+    @pandas_udf("struct<n: int, class: long>")
     def profile(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for found in shingle_sets(texts.tolist(), words):
-            n = len(found)
-            keep = n + (-percent * n) // 100 + 1 if n else 0
-            level = crowding[(found & np.uint64(buckets - 1)).astype(np.int64)]
-            prefix = found[np.lexsort((found, level))[:keep]].view(np.int64)
-            digest = mix(np.array([found.sum(dtype=np.uint64) ^ np.uint64(n)])).view(np.int64)[0] if n else None
-            rows.append((n, digest, prefix))
-        out = pd.DataFrame(rows, columns=["n", "class", "prefix"])
-        return out.astype({"class": "Int64"})
+        found = [(len(s), set_digest(s) if len(s) else None) for s in shingle_sets(texts.tolist(), words)]
+        return pd.DataFrame({"n": [n for n, _ in found], "class": pd.array([c for _, c in found], dtype="Int64")})
+
+    def key_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Keys with their class; a key repeated in a batch gives one row and links to its class."""
+        of = RangeKeys(percent)
+        for batch in batches:
+            found = {set_digest(s): of.keys(s) for s in shingle_sets(batch["text"].tolist(), words) if len(s)}
+            if not found:
+                continue
+            keys = np.concatenate(list(found.values()))
+            owner = np.repeat(np.array(list(found), np.int64), list(map(len, found.values())))
+            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+            yield pd.DataFrame({"key": keys[first].view(np.int64), "class": owner[first], "other": owner[first]})
+            linked = np.unique(np.stack([owner, owner[first][at]], axis=1)[owner != owner[first][at]], axis=0)
+            own_key = mix(linked[:, 0].view(np.uint64) ^ mix(linked[:, 1].copy().view(np.uint64))).view(np.int64)
+            yield pd.DataFrame({"key": own_key, "class": linked[:, 0], "other": linked[:, 1]})
 
     @pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
@@ -146,19 +168,18 @@ def _rooted_classes(
     classes = (
         profiles.where("class is not null")
         .groupBy("class")
-        .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
+        .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.min("n").alias("n"))
     )
-
-    # Neighbours by size among the classes with a common shingle in their prefixes.
-    by_size = Window.partitionBy("gram").orderBy("n", "class")
+    by_key = Window.partitionBy("key").orderBy("class")
     candidates = (
-        classes.select("class", "n", F.explode("prefix").alias("gram"))
-        .select("class", "n", F.lag("class").over(by_size).alias("other"), F.lag("n").over(by_size).alias("other_n"))
-        .where(F.col("other_n") * 100 >= F.col("n") * percent)
-        .select(F.col("class").alias("a"), F.col("other").alias("b"))
+        source.select("text")
+        .mapInPandas(key_rows, "key long, class long, other long")
+        .select("class", "other", F.lag("class").over(by_key).alias("before"))
+        .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("before")).alias("b"))
+        .where("b is not null")
     )
     clusters = connected_components(candidates).withColumnRenamed("node", "class")
-    members = clusters.join(classes.select("class", "member", "n"), "class")
+    members = stored_table(clusters.join(classes.select("class", "member", "n"), "class"), "near-duplicate-members")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, "block").alias("i"), F.greatest(j, "block").alias("j")))
     pairs = F.filter(others, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
@@ -182,8 +203,7 @@ def jaccard_components(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    buckets: int = 1 << 20,
-    block_shingles: int = 2_000_000,
+    block_shingles: int = 3_000_000,
 ) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``.
 
@@ -195,10 +215,10 @@ def jaccard_components(
     nothing and keep their own id.  Rows with equal ids and different texts
     are compared as different documents.
 
-    ``buckets`` is the size of the shingle count and ``block_shingles`` bounds
-    the shingles of a block of rows; neither changes the result.
+    ``block_shingles`` bounds the shingles of a block of rows; it does not
+    change the result.
     """
-    profiles, rooted = _rooted_classes(docs, id_col, text_col, words, percent, buckets, block_shingles)
+    profiles, rooted = _rooted_classes(docs, id_col, text_col, words, percent, block_shingles)
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     labels = rooted.join(least, "root").select("class", "component_id")
     return profiles.join(labels, "class", "left").select(
@@ -214,15 +234,14 @@ def keep_representatives(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    buckets: int = 1 << 20,
-    block_shingles: int = 2_000_000,
+    block_shingles: int = 3_000_000,
 ) -> DataFrame:
     """One row of each component of :func:`jaccard_components`, with all columns.
 
     The smallest id stays (a null id only where there is no other), and one of
     several rows with equal id and text.  Texts without words all stay.
     """
-    _, rooted = _rooted_classes(docs, id_col, text_col, words, percent, buckets, block_shingles)
+    _, rooted = _rooted_classes(docs, id_col, text_col, words, percent, block_shingles)
     chosen = rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen")
     text, has_words = F.col(f"`{text_col}`"), F.col(f"`{text_col}`").rlike(r"[^\x20\x09-\x0D]")
     hashed = docs.where(has_words).withColumn("__text_hash", F.xxhash64(text))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tabaudit.llm.jaccard_join import jaccard_components, keep_representatives
+from tabaudit.llm.jaccard_join import RangeKeys, jaccard_components, keep_representatives
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -52,7 +53,7 @@ def made_up_rows(seed: int) -> list[tuple[int, str | None]]:
 def test_components_equal_all_pairs(spark, seed, words, percent, block):
     rows = made_up_rows(seed)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string")
-    out = jaccard_components(docs, words=words, percent=percent, buckets=4096, block_shingles=block).collect()
+    out = jaccard_components(docs, words=words, percent=percent, block_shingles=block).collect()
     assert sorted(map(tuple, out)) == brute_force(rows, words, percent)
 
 
@@ -60,18 +61,30 @@ def test_repeated_and_null_ids_and_empty_table(spark):
     text = "a b c d e f g h i j k l m n o p q r s t"
     rows = [(None, text), (7, text), (7, text), (7, "other words here now"), (5, text + " u"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    out = sorted(map(tuple, jaccard_components(docs, buckets=4096).collect()), key=str)
+    out = sorted(map(tuple, jaccard_components(docs).collect()), key=str)
     assert out == sorted([(None, 16, 5), (7, 16, 5), (7, 16, 5), (7, 1, 7), (5, 17, 5), (None, 0, None)], key=str)
-    assert jaccard_components(docs.limit(0), buckets=4096).collect() == []
+    assert jaccard_components(docs.limit(0)).collect() == []
 
 
 def test_one_row_of_each_component_stays(spark):
     rows = made_up_rows(4) * 2 + [(None, "ab cd ef"), (None, None)]
     docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, class int")
-    kept = keep_representatives(docs, buckets=4096)
+    kept = keep_representatives(docs)
     assert kept.columns == docs.columns
     with_words = [(i, t) for i, t in rows if t and t.split()]
     expected = {c for i, _, c in brute_force([r for r in with_words if r[0] is not None], 5, 80)}
     out = [(r.doc_id, r.text) for r in kept.collect()]
     assert sorted(str(i) for i, t in out if t and t.split()) == sorted(map(str, [*expected, None]))
     assert len([1 for _, t in out if not (t and t.split())]) == len(rows) - len(with_words)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_share_a_key(percent):
+    rng, of = np.random.default_rng(percent), RangeKeys(percent)
+    for n in [*range(1, 60), *rng.integers(60, 3000, 150).tolist()]:
+        both = rng.integers(0, 2**64, n, dtype=np.uint64)
+        spare = 100 * n // percent - n  # shingles outside the intersection, dealt to the two sets
+        left = int(rng.integers(0, spare + 1))
+        extra = rng.integers(0, 2**64, spare, dtype=np.uint64)
+        a, b = (np.unique(np.concatenate([both, part])) for part in (extra[:left], extra[left:]))
+        assert len(np.intersect1d(of.keys(a), of.keys(b)))
