@@ -14,7 +14,6 @@ from tabaudit.operators.checks import (
 )
 from tabaudit.operators.cleaning import nullify_sentinels
 from tabaudit.operators.dedup import distinct_rows, duplicate_keys, first_per_key, latest_per_key, version_report
-from tabaudit.operators.joins import broadcast_if_small
 from tabaudit.operators.ranking import Leaderboard, group_measures, top_k, top_per_group
 from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules, rule_failures, rule_outcome_counts
 from tabaudit.operators.summaries import (
@@ -31,7 +30,6 @@ __all__ = [
     "Leaderboard",
     "active_rules",
     "apply_rules",
-    "broadcast_if_small",
     "invalid_rules",
     "rule_failures",
     "rule_outcome_counts",

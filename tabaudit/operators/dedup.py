@@ -13,38 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import column
-from tabaudit.operators.joins import broadcast_if_small, has_at_most
 
 
-def distinct_rows(df: DataFrame, key: str | Sequence[str] | None = None, max_keys: int = 1_000_000) -> DataFrame:
-    """One row per distinct row; NULL equals NULL and NaN equals NaN.
-
-    With ``key`` (columns that identical rows always share), only rows whose
-    key occurs more than once can have a copy.  Those keys are found with a
-    narrow count per key; rows of keys seen once pass straight through and
-    only the rest are de-duplicated, so the full rows of the table are not
-    shuffled.  The repeated keys are broadcast when a bounded count shows at
-    most ``max_keys`` of them; beyond that this is a plain ``distinct``.
-    """
-    if key is None:
-        return df.distinct()
-    keys = [key] if isinstance(key, str) else list(key)
-    repeated = (
-        df.groupBy(*[column(k) for k in keys])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select(*[column(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    )
-    if not has_at_most(repeated, max_keys):
-        return df.distinct()
-    small = F.broadcast(repeated)
-    match = None
-    for i, k in enumerate(keys):
-        cond = column(k).eqNullSafe(F.col(f"_k{i}"))
-        match = cond if match is None else match & cond
-    once = df.join(small, match, "left_anti")
-    copies = df.join(small, match, "left_semi").distinct()
-    return once.unionByName(copies)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct row; NULL equals NULL and NaN equals NaN."""
+    return df.distinct()
 
 
 def pick_per_key(df: DataFrame, key: str | Sequence[str], order_col: str, latest: bool = True) -> DataFrame:
@@ -100,9 +73,7 @@ def version_report(
     (``time_identifies_version``), a key has two versions exactly when its
     earliest and latest times differ.  Those keys are found first with a
     narrow aggregate of key and time only, and only their rows are
-    de-duplicated and compared.  The set of such keys is broadcast after a
-    bounded count, so while it is within the bound the full rows of the
-    table are never shuffled; beyond it the filter is a shuffle join.
+    de-duplicated and compared.
     """
     cols = compare if compare is not None else [c for c in df.columns if c not in (key, time_col)]
     source = df
@@ -113,7 +84,7 @@ def version_report(
             .filter(F.col("_first") != F.col("_last"))
             .select(column(key))
         )
-        source = df.join(broadcast_if_small(redelivered), key, "left_semi")
+        source = df.join(redelivered, key, "left_semi")
     versions = source.distinct()
     aggs = [
         F.count(F.lit(1)).alias("n_versions"),

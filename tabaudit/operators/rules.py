@@ -91,13 +91,6 @@ def invalid_rules(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return rule_status(rules, tables).filter(F.col("reason").isNotNull()).select("rule_id", "reason")
 
 
-def _clean_float(v):
-    if v is None:
-        return None
-    v = float(v)
-    return None if v != v else v
-
-
 def active_rules(rules: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[str, list[Rule]], dict[int, str]]:
     """Active rules read once: the valid ones per table (in ``rule_id`` order) and the invalid ones' reasons."""
     rows = (
@@ -116,11 +109,6 @@ def active_rules(rules: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[s
     return valid, invalid
 
 
-def valid_rules(rules: DataFrame, tables: dict[str, DataFrame], table_name: str) -> list[Rule]:
-    """The active valid rules of one table, in ``rule_id`` order, as configuration."""
-    return active_rules(rules, tables)[0].get(table_name, [])
-
-
 def _to_rules(rows) -> list[Rule]:
     return [
         Rule(
@@ -128,8 +116,8 @@ def _to_rules(rows) -> list[Rule]:
             r["table_name"],
             r["column_name"],
             r["check_kind"],
-            _clean_float(r["lower"]),
-            _clean_float(r["upper"]),
+            r["lower"],
+            r["upper"],
             None if r["levels"] is None else tuple(v for v in r["levels"] if v is not None),
         )
         for r in rows

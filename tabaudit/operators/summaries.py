@@ -204,7 +204,9 @@ def _exact_distinct(df: DataFrame, names: Sequence[str]) -> DataFrame:
         c = column(n)
         whole = c.cast("bigint") if isinstance(dt, INTEGRAL_TYPES) else F.lit(None).cast("bigint")
         real = c.cast("double") if is_floating_type(dt) else F.lit(None).cast("double")
-        text = c.cast("string") if not is_numeric_type(dt) else F.lit(None).cast("string")
+        if isinstance(dt, T.TimestampType):
+            whole = F.unix_micros(c)  # local times repeat when clocks go back
+        text = c.cast("string") if not is_numeric_type(dt) and not isinstance(dt, T.TimestampType) else F.lit(None).cast("string")
         slots.append(F.struct(F.lit(i).alias("i"), whole.alias("l"), real.alias("d"), text.alias("s")))
     pairs = (
         df.select(F.explode(F.array(*slots)).alias("p"))

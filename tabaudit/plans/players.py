@@ -66,18 +66,14 @@ def qb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular_season_rows(weeks(spark, data_dir), ("QB",))
 
 
-def unique_weeks(df: DataFrame, wide: bool = False) -> DataFrame:
+def unique_weeks(df: DataFrame) -> DataFrame:
     """Each exported player week once.
 
     Copies of a week are identical rows, so a distinct over the columns in
     use keeps one of each (a hash aggregate with every column as a key,
     unlike ``dropDuplicates`` on the key, a sort-based ``first`` per column).
-    For ``wide`` rows (all columns kept), copies sharing ``player_id,
-    season, week`` are found first from the key alone, so only weeks exported
-    more than once are shuffled in full; narrow selections shuffle little
-    either way and take the plain distinct.
     """
-    return distinct_rows(df, key=list(WEEK_KEY)) if wide else distinct_rows(df)
+    return distinct_rows(df)
 
 
 # --- quarterback leaderboards ------------------------------------------------
@@ -109,12 +105,18 @@ def qb_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return QB_BOARD.table(qb_rows(spark, data_dir))
 
 
+def _of_seasons(stored: DataFrame, run: DataFrame) -> DataFrame:
+    """Rows of the seasons in ``run``; a stored table also keeps seasons of earlier runs."""
+    seasons = run.select(F.col("season").alias("_season")).distinct()
+    return stored.join(seasons, F.col("season").eqNullSafe(F.col("_season")), "left_semi")
+
+
 def qb_season_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every qualifying quarterback season, partitioned by season."""
     table = qb_season_rows(spark, data_dir)
     out = dataset_output(spark, "qb_season_table", data_dir)
     write_table(table, out, partition_by=["season"])
-    return spark.read.schema(table.schema).parquet(out).select(*table.columns)
+    return _of_seasons(spark.read.schema(table.schema).parquet(out).select(*table.columns), table)
 
 
 def qb_top_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +261,7 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_weeks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop exported copies, flag basic validity, write partitioned by season."""
-    df = unique_weeks(weeks(spark, data_dir), wide=True)
+    df = unique_weeks(weeks(spark, data_dir))
     flagged = apply_checks(
         df,
         [
@@ -271,7 +273,7 @@ def player_weeks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = dataset_output(spark, "player_weeks_ingest", data_dir)
     write_table(flagged, out, partition_by=["season"])
-    return spark.read.schema(flagged.schema).parquet(out).select(*flagged.columns)
+    return _of_seasons(spark.read.schema(flagged.schema).parquet(out).select(*flagged.columns), weeks(spark, data_dir))
 
 
 def player_weeks_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

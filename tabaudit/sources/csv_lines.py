@@ -31,7 +31,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.operators.joins import broadcast_if_small
 
 # Column names of the air-quality exports and the type of their values.
 # The unnamed first column ("") is the row index written by pandas.
@@ -125,7 +124,7 @@ def classify_lines(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -
     without a line 1 has no header to judge its lines by; they are rejected
     with reason ``no_header``.
     """
-    headers = broadcast_if_small(file_headers(lines).select("file_name", "header_text", "header_fields"))
+    headers = file_headers(lines).select("file_name", "header_text", "header_fields")
     body = lines.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     text = strip_line_end(F.col("line"))
     fields = split_fields(text)
@@ -178,7 +177,10 @@ def accepted_readings(
 
 
 def file_summary(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -> DataFrame:
-    """One row per file: station, header shape, encoding marks and line counts."""
+    """One row per file: station, header shape, encoding marks and line counts.
+
+    A file without a line 1 has no header shape or marks, and all its lines are rejected.
+    """
     counts = (
         classify_lines(lines, types)
         .groupBy("file_name")
@@ -187,14 +189,14 @@ def file_summary(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) ->
             F.count(F.when(F.col("reason").isNotNull(), 1)).cast("int").alias("n_rejected"),
         )
     )
-    heads = file_headers(lines)
-    return heads.join(broadcast_if_small(counts), "file_name", "left").select(
+    heads = file_headers(lines).withColumn("n_headers", F.lit(1))
+    return heads.join(counts, "file_name", "full").select(
         "file_name",
         station_of_file(F.col("file_name")).alias("station_id"),
         "has_index_column",
         "has_bom",
         "has_crlf",
-        (F.lit(1) + F.coalesce("n_accepted", F.lit(0)) + F.coalesce("n_rejected", F.lit(0))).cast("int").alias("n_lines"),
+        (F.coalesce("n_headers", F.lit(0)) + F.coalesce("n_accepted", F.lit(0)) + F.coalesce("n_rejected", F.lit(0))).cast("int").alias("n_lines"),
         F.coalesce("n_accepted", F.lit(0)).cast("int").alias("n_accepted"),
         F.coalesce("n_rejected", F.lit(0)).cast("int").alias("n_rejected"),
     )

@@ -69,17 +69,12 @@ class SnapshotTable:
         key: str,
         order_col: str,
         version: int | None = None,
-        max_batch_keys: int = 1_000_000,
     ) -> DataFrame:
         """Merge ``rows`` so each key keeps its row with the latest ``order_col``.
 
         ``version`` numbers the new snapshot (a stream passes its batch id so
         that a replayed batch rewrites the same snapshot); by default it is the
-        next free number.  Only keys present in ``rows`` can change: when the
-        batch has at most ``max_batch_keys`` rows and at most a quarter as
-        many as the stored table, its keys are broadcast, rows of all other
-        keys are carried over without a shuffle, and only the touched keys
-        are re-aggregated.  Returns the new current table.
+        next free number.  Returns the new current table.
         """
         existing = self.versions()
         if version is None:
@@ -88,20 +83,7 @@ class SnapshotTable:
         if base is None:
             merged = latest_per_key(rows, key, order_col)
         else:
-            rows = rows.select(*base.columns)
-            # Carrying stored rows over pays when the batch is small next to
-            # the table.  A batch has no more keys than rows, so its row count
-            # bounds the broadcast; both counts come cheaply from parquet footers
-            # or the batch itself.
-            bound = min(max_batch_keys, base.count() // 4)
-            if 0 < rows.count() <= bound:
-                small = F.broadcast(rows.select(F.col(key).alias("_key")).distinct())
-                match = F.col(key).eqNullSafe(F.col("_key"))
-                kept = base.join(small, match, "left_anti")
-                touched = base.join(small, match, "left_semi")
-                merged = kept.unionByName(latest_per_key(touched.unionByName(rows), key, order_col))
-            else:
-                merged = latest_per_key(base.unionByName(rows), key, order_col)
+            merged = latest_per_key(base.unionByName(rows.select(*base.columns)), key, order_col)
         target = self.version_path(version)
         merged.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

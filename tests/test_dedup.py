@@ -107,25 +107,14 @@ def test_snapshot_ignores_a_half_written_version(spark, scratch):
     assert sorted(r["id"] for r in merged.collect()) == [1, 2]
 
 
-def test_keyed_distinct_equals_plain_distinct(spark):
-    rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "b", 1.0), (2, "c", float("nan")), (2, "c", float("nan")),
-            (None, "n", None), (None, "n", None), (3, None, 2.0)]
-    df = spark.createDataFrame(rows, "k int, s string, v double")
-    plain = df.distinct()
-    for bound in (10, 1):  # broadcast path, then the plain fallback
-        keyed = distinct_rows(df, key="k", max_keys=bound)
-        assert keyed.count() == plain.count() == 5
-        assert keyed.exceptAll(plain).count() == 0 and plain.exceptAll(keyed).count() == 0
-
-
-def test_snapshot_merge_paths_agree(spark, scratch):
+def test_snapshot_merges_equal_one_merge(spark, scratch):
     df = deliveries(spark)
     whole = latest_per_key(df, "id", "received_at")
     base = spark.range(100, 140).selectExpr("id", "timestamp'2021-03-10 12:00:00' AS received_at", "1.0 AS v", "'b' AS s")
     whole = latest_per_key(df.unionByName(base), "id", "received_at")
-    for bound in (100, 0):  # broadcast of the batch keys, then the plain re-aggregation
-        table = SnapshotTable(spark, f"{scratch}/b{bound}")
-        table.merge_latest(df.filter("id = 1").unionByName(base), "id", "received_at", max_batch_keys=bound)
-        table.merge_latest(df.filter("id <> 1 OR v = 5.1"), "id", "received_at", max_batch_keys=bound)
+    for name in ("a", "b"):
+        table = SnapshotTable(spark, f"{scratch}/{name}")
+        table.merge_latest(df.filter("id = 1").unionByName(base), "id", "received_at")
+        table.merge_latest(df.filter("id <> 1 OR v = 5.1"), "id", "received_at")
         out = table.current()
         assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0

@@ -99,17 +99,7 @@ def test_leaderboard_plans_one_shuffle(spark, sf001):
     assert "PushedFilters: [IsNotNull(position), IsNotNull(season_type), IsNotNull(season), EqualTo(position,QB)" in plan
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from tabaudit.operators.joins import broadcast_if_small, has_at_most
-
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    assert has_at_most(small, 5) and not has_at_most(small, 4)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan_of(big.join(broadcast_if_small(small, 10), "k"))
-        plain = plan_of(big.join(broadcast_if_small(small, 4), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain and "SortMergeJoin" in plain
+def test_dedup_reads_the_table_once(spark, sf001):
+    from tabaudit.plans.air import air_readings_dedup
+
+    assert plan_of(air_readings_dedup(spark, sf001)).count("FileScan") == 1

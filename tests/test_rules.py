@@ -122,3 +122,15 @@ def test_rules_on_a_made_up_table(spark):
     valid, _ = active_rules(rules, {"t": t})
     out = apply_rules(t, valid["t"]).collect()
     assert [(r["rule_1"], r["rule_2"], r["rule_3"]) for r in out] == [(True, False, False), (None, None, None)]
+
+
+def test_nan_bounds_are_greater_than_every_number(spark):
+    from tabaudit.functions.predicates import in_range
+    from tabaudit.operators.rules import _to_rules
+
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0,), (nan,)], "v double")
+    for lower, upper, expected in ((nan, 5.0, [False, False]), (0.0, nan, [True, True]), (nan, None, [False, True])):
+        row = {"rule_id": 1, "table_name": "t", "column_name": "v", "check_kind": "range", "lower": lower, "upper": upper, "levels": None}
+        rule = _to_rules([row])[0]
+        assert [r[0] for r in df.select(in_range(df["v"], rule.lower, rule.upper)).collect()] == expected
