@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.llm.stored import stored
 
 
+def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links of each batch, replaced by one from every node to the smallest that the batch connects it to."""
+    for batch in batches:
+        root: dict[int, int] = {}
+
+        def find(node: int, root: dict[int, int] = root) -> int:
+            while (up := root.setdefault(node, node)) != node:
+                root[node] = node = root[up]
+            return node
+
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+        nodes = [node for node in root if root[node] != node]
+        yield pd.DataFrame({"a": nodes, "b": [find(node) for node in nodes]}, dtype="int64")
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
@@ -15,22 +35,21 @@ def _state(edges: DataFrame) -> tuple:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node with a link to another; ``root`` is its component's smallest node.
 
-    ``links`` has columns ``a`` and ``b`` of one sortable type.  Links move in
-    turns to the smallest neighbour until every node points at its root, which
-    takes a number of turns logarithmic in the length of the longest chain.
+    ``links`` has columns ``a`` and ``b`` of type long.  What a batch of links
+    connects is joined up at once.  Then links move in turns to the smallest
+    neighbour until every node points at its root, which takes a number of
+    turns logarithmic in the length of the longest chain.
     Each turn is a grouped minimum and a join, and no component is gathered in
     one task.
     """
-    edges = stored(
-        links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    edges = stored(links.where(F.col("a") != F.col("b")).select("a", "b").mapInPandas(_stars, "a long, b long").distinct())
     before = None
     while (state := _state(edges)) != before:
         before = state
         # Larger neighbours move to the smallest neighbour of each node ...
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # ... and then the smaller ones do.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -174,9 +174,8 @@ def _rooted_classes(
     candidates = (
         source.select("text")
         .mapInPandas(key_rows, "key long, class long, other long")
-        .select("class", "other", F.lag("class").over(by_key).alias("before"))
-        .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("before")).alias("b"))
-        .where("b is not null")
+        .select("class", "other", F.first("class").over(by_key).alias("first"))
+        .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("first")).alias("b"))
     )
     clusters = connected_components(candidates).withColumnRenamed("node", "class")
     members = stored_table(clusters.join(classes.select("class", "member", "n"), "class"), "near-duplicate-members")
