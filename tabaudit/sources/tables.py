@@ -8,6 +8,7 @@ session without that setting gets a fresh temporary folder instead.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,6 +58,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tabaudit/runs/{name}-{uuid.uuid4().hex}"
 
 
+def stream_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the stream job ``name`` keeps its sink and checkpoint for ``data_dir``.
+
+    The location is the same on every call, so the next call continues where
+    the last one ended.
+    """
+    return f"{shared_dir(spark)}/tabaudit/streams/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the written table.
 
