@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabaudit.functions.predicates import in_levels, in_range
@@ -131,10 +131,8 @@ def qb_top_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("season", "rank", "player_display_name", "attempts_sum", "completion_percentage")
 
 
-def qb_leaderboard_by_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion-rate top 40 keyed by player id, each exported week counted once."""
-    rows = qb_rows(spark, data_dir).select(*WEEK_KEY, "completions", "attempts", "passing_tds", "interceptions")
-    board = Leaderboard(
+def _board_by_player_id() -> Leaderboard:
+    return Leaderboard(
         keys=("player_id", "season"),
         measures=("completions", "attempts", "passing_tds", "interceptions"),
         stats=("sum",),
@@ -143,7 +141,34 @@ def qb_leaderboard_by_player_id(spark: SparkSession, data_dir: str) -> DataFrame
         order_by="completion_percentage",
         k=40,
     )
-    return board.run(unique_weeks(rows))
+
+
+def _weeks_by_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = qb_rows(spark, data_dir).select(*WEEK_KEY, "completions", "attempts", "passing_tds", "interceptions")
+    return unique_weeks(rows)
+
+
+def qb_leaderboard_by_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion-rate top 40 keyed by player id, each exported week counted once."""
+    return _board_by_player_id().run(_weeks_by_player_id(spark, data_dir))
+
+
+def qb_season_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of both quarterback ratios from one qualifying season of a player to the next."""
+    seasons = _board_by_player_id().table(_weeks_by_player_id(spark, data_dir))
+    before = lambda c: F.lag(c).over(Window.partitionBy("player_id").orderBy("season"))
+    return (
+        seasons.select(
+            "player_id",
+            "season",
+            before("season").alias("previous_season"),
+            "completion_percentage",
+            "td_int_ratio",
+            (F.col("completion_percentage") - before("completion_percentage")).alias("completion_change"),
+            (F.col("td_int_ratio") - before("td_int_ratio")).alias("td_int_change"),
+        )
+        .where("previous_season is not null")
+    )
 
 
 def td_int_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:

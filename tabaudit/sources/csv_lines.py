@@ -166,7 +166,9 @@ def accepted_readings(
     without a row index load alike); empty and ``NA`` fields become NULL.
     """
     ok = classify_lines(lines, types).filter(F.col("reason").isNull())
-    idx = F.map_from_arrays(F.col("header_fields"), F.col("fields"))
+    # A caller's filter may run before that on the reason, on lines with too few fields.
+    complete = F.size("header_fields") == F.size("fields")
+    idx = F.when(complete, F.map_from_arrays(F.col("header_fields"), F.col("fields")))
     cols = []
     for header_name, out_name in names.items():
         raw = F.element_at(idx, F.lit(header_name))
