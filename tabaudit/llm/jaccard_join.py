@@ -137,10 +137,10 @@ def _rooted_classes(
         return pd.DataFrame({"n": [n for n, _ in found], "class": pd.array([c for _, c in found], dtype="Int64")})
 
     def key_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keys with their class; a key repeated in a batch gives one row and links to its class."""
+        """Keys with their class; a key repeated within 2,000 texts gives one row and links to its class."""
         of = RangeKeys(percent)
-        for batch in batches:
-            found = {set_digest(s): of.keys(s) for s in shingle_sets(batch["text"].tolist(), words) if len(s)}
+        for texts in (batch["text"].iloc[at : at + 2_000].tolist() for batch in batches for at in range(0, len(batch), 2_000)):
+            found = {set_digest(s): of.keys(s) for s in shingle_sets(texts, words) if len(s)}
             if not found:
                 continue
             keys = np.concatenate(list(found.values()))

@@ -170,7 +170,7 @@ def score_quality(
     @pandas_udf("double")
     def probability(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            parts = [model.trees.probability(features(batch.iloc[at : at + 500].tolist(), model.telling)) for at in range(0, len(batch), 500)]
+            parts = [model.trees.probability(features(batch.iloc[at : at + 100].tolist(), model.telling)) for at in range(0, len(batch), 100)]
             yield pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     own = probability(F.col(f"`{text_col}`"))
