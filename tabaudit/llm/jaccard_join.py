@@ -37,8 +37,8 @@ from tabaudit.llm.words import WordHashes, mix
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for low in range(0, len(texts), 500):
-        yield from map(np.unique, WordHashes(texts[low : low + 500]).shingles(words))
+    for low in range(0, len(texts), 100):
+        yield from map(np.unique, WordHashes(texts[low : low + 100]).shingles(words))
 
 
 class RangeKeys:
@@ -137,9 +137,9 @@ def _rooted_classes(
         return pd.DataFrame({"n": [n for n, _ in found], "class": pd.array([c for _, c in found], dtype="Int64")})
 
     def key_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keys with their class; a key repeated within 2,000 texts gives one row and links to its class."""
+        """Keys with their class; a key repeated within 500 texts gives one row and links to its class."""
         of = RangeKeys(percent)
-        for texts in (batch["text"].iloc[at : at + 2_000].tolist() for batch in batches for at in range(0, len(batch), 2_000)):
+        for texts in (batch["text"].iloc[at : at + 500].tolist() for batch in batches for at in range(0, len(batch), 500)):
             found = {set_digest(s): of.keys(s) for s in shingle_sets(texts, words) if len(s)}
             if not found:
                 continue
@@ -202,7 +202,7 @@ def jaccard_components(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    block_shingles: int = 3_000_000,
+    block_shingles: int = 1_500_000,
 ) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``.
 
@@ -233,7 +233,7 @@ def keep_representatives(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    block_shingles: int = 3_000_000,
+    block_shingles: int = 1_500_000,
 ) -> DataFrame:
     """One row of each component of :func:`jaccard_components`, with all columns.
 
