@@ -151,9 +151,11 @@ def _rooted_classes(
             own_key = mix(linked[:, 0].view(np.uint64) ^ mix(linked[:, 1].copy().view(np.uint64))).view(np.int64)
             yield pd.DataFrame({"key": own_key, "class": linked[:, 0], "other": linked[:, 1]})
 
-    @pandas_udf("array<long>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), words)], dtype=object)
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The rows with their shingle sets in place of texts, a few at a time: sets are larger than texts."""
+        for rows in (batch.iloc[at : at + 200] for batch in batches for at in range(0, len(batch), 200)):
+            sets = [s.view(np.int64) for s in shingle_sets(rows["text"].tolist(), words)]
+            yield rows.drop(columns="text").assign(shingles=sets)
 
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("class")
@@ -185,8 +187,9 @@ def _rooted_classes(
     placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     links = (
         source.join(placed, source["id"].eqNullSafe(F.col("member.id")) & (source["text_hash"] == F.col("member.text_hash")))
-        .select("class", "root", pairs.alias("pairs"), full_set("text").alias("shingles"))
-        .select("class", "root", "shingles", F.explode("pairs").alias("pair"))
+        .select("class", "root", "block", "blocks", "text")
+        .mapInPandas(full_sets, "class long, root long, block int, blocks int, shingles array<long>")
+        .select("class", "root", "shingles", F.explode(pairs).alias("pair"))
         .groupBy("root", "pair")
         .applyInPandas(multiply, "a long, b long")
     )
