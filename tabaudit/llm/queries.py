@@ -22,6 +22,7 @@ from tabaudit.llm import (
     quality_model,
     quality_rules,
     ring_shards,
+    text_scores,
     token_counts,
 )
 from tabaudit.sources.tables import read_table
@@ -155,3 +156,11 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probabilities of every document, learned from all but about a seventh of them, which are held out by id."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return text_scores.score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"), vocabulary)
