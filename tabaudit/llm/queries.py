@@ -18,6 +18,7 @@ from tabaudit.llm import (
     chat_windows,
     jaccard_join,
     license_scan,
+    merkle_manifest,
     personal_data,
     quality_model,
     quality_rules,
@@ -164,3 +165,20 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return text_scores.score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"), vocabulary)
+
+
+def report_manifest(leaves: DataFrame) -> DataFrame:
+    """The manifest of ``doc_id, lang, leaf`` by language, and the check of every row as it was received.
+
+    ``received_leaf`` is the digest of a row that has changed since, null for the others.
+    """
+    manifest = merkle_manifest.build_manifest(leaves, "leaf", "lang", "doc_id")
+    folded = merkle_manifest.fold(F.coalesce("received_leaf", "leaf"), F.col("witness"))
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.digest(F.array_join(merkle_manifest.siblings(F.col("witness")), "")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
