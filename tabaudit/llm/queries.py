@@ -7,6 +7,7 @@ counts and digests, so that results can be compared between runs.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tabaudit.llm import (
     ring_shards,
     text_scores,
     token_counts,
+    turn_repair,
 )
 from tabaudit.sources.tables import read_table
 
@@ -182,3 +184,27 @@ def report_manifest(leaves: DataFrame) -> DataFrame:
         merkle_manifest.digest(F.array_join(merkle_manifest.siblings(F.col("witness")), "")).alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def report_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation whose ``conv_id`` is in ``conversations``, also of those without turns."""
+    ordered, faults = turn_repair.find_faults(turns)
+    plans = turn_repair.plan_repairs(faults)
+    gaps = faults.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
+    parts = [
+        conversations.select("conv_id"),
+        gaps,
+        plans.drop("pieces"),
+        turn_repair.repaired_digests(turn_repair.apply_repairs(ordered, plans)),
+    ]
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    # One shuffle brings the parts together, null ids included.
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy("conv_id")
+        .agg(
+            *(F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in counts),
+            F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+            F.coalesce(F.max("repaired_sha256"), F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+        )
+    )
