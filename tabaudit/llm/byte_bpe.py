@@ -17,7 +17,7 @@ be valid text on their own.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,8 @@ from tabaudit.llm.chunks import KEY, overlapping_chunks, split_by_length, text_o
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No alternative of a split pattern looks further ahead than this many characters.
 LOOKAHEAD = 8
+ROWS = 256  # handed on at a time, to bound what a worker holds
+CODED = "__coded"
 
 
 @lru_cache(maxsize=2)
@@ -117,34 +119,47 @@ def encode(
     pattern: str = SPLIT_PATTERN,
     chunk_chars: int = 32_768,
     overlap: int = 512,
+    bytes_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with the token ids of every whole text in ``ids_col``.
 
     Every row gives one row, repeated rows included.  A null text counts as
     empty and an empty text has no ids.  Other columns pass unchanged; a
     column already named ``ids_col`` is replaced.  Special-token strings in a
-    text are ordinary text.
+    text are ordinary text.  With ``bytes_col``, the ids are decoded again in the
+    same pass, as :func:`decode` does, and that column gets the bytes.
     """
 
-    @pandas_udf("binary")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @pandas_udf("struct<ids: binary, bytes: binary>")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(vocabulary, pattern)
         for batch in texts:
-            yield pd.Series([encoder.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in batch], dtype=object)
+            for low in range(0, len(batch), ROWS):
+                ids = [encoder.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in batch.iloc[low : low + ROWS]]
+                back = _decoded(ids, vocabulary) if bytes_col else [None] * len(ids)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series(back, dtype=object)})
 
     @pandas_udf("binary")
     def joined(parts: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(p) for p in parts], dtype=object)
+        return pd.Series([None if p is None else b"".join(p) for p in parts], dtype=object)
 
-    short, long = split_by_length(docs.drop(ids_col), text_col, chunk_chars)
-    encoded = (
+    made = [c for c in (ids_col, bytes_col) if c]
+    short, long = split_by_length(docs.drop(*made), text_col, chunk_chars)
+    parts = (
         _pieces(long, text_col, pattern, chunk_chars, overlap)
-        .select(KEY, "piece_no", ids("piece").alias("ids"))
+        .select(KEY, "piece_no", coded("piece").alias("c"))
         .groupBy(KEY)
-        .agg(F.array_sort(F.collect_list(F.struct("piece_no", "ids"))).alias("parts"))
-        .select(KEY, joined("parts.ids").alias(ids_col))
+        .agg(F.array_sort(F.collect_list(F.struct("piece_no", "c"))).alias("parts"))
     )
-    return short.withColumn(ids_col, ids(text_or_empty(text_col))).unionByName(long.join(encoded, KEY).drop(KEY))
+    encoded = parts.select(KEY, *(joined(F.col("parts.c")[field]).alias(c) for field, c in zip(("ids", "bytes"), made, strict=False)))
+    whole = short.withColumn(CODED, coded(text_or_empty(text_col)))
+    fields = (F.col(CODED)[field].alias(c) for field, c in zip(("ids", "bytes"), made, strict=False))
+    return whole.select(*(F.col(f"`{c}`") for c in short.columns), *fields).unionByName(long.join(encoded, KEY).drop(KEY))
+
+
+def _decoded(ids: Iterable[bytes | None], vocabulary: bytes) -> list[bytes | None]:
+    token = _token_bytes(vocabulary).__getitem__
+    return [None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids]
 
 
 def decode(encoded: DataFrame, vocabulary: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -155,10 +170,8 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids_col: str = "token_ids", by
 
     @pandas_udf("binary")
     def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _token_bytes(vocabulary).__getitem__
         for batch in ids:
-            yield pd.Series(
-                [None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in batch], dtype=object
-            )
+            for low in range(0, len(batch), ROWS):
+                yield pd.Series(_decoded(batch.iloc[low : low + ROWS], vocabulary), dtype=object)
 
     return encoded.withColumn(bytes_col, decoded(F.col(f"`{ids_col}`")))

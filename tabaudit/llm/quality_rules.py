@@ -53,9 +53,14 @@ def mostly_symbols(text: str) -> bool:
 
 
 def few_distinct_words(text: str) -> bool:
-    """A text of 50 words or more in which fewer than one in twelve is new."""
+    """A text of 50 words or more in which fewer than one in twelve is new.
+
+    Long texts repeat their words more than short ones, so words count as new
+    again in every stretch of 2,000.
+    """
     words = text.split()
-    return len(words) >= 50 and len(set(words)) * 12 < len(words) and len(words) < 5_000
+    new = sum(len(set(words[low : low + 2_000])) for low in range(0, len(words), 2_000))
+    return len(words) >= 50 and new * 12 < len(words)
 
 
 def repeated_lines(text: str) -> bool:

@@ -43,8 +43,7 @@ def encode_and_decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as counts and digests."""
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return byte_bpe.encode(docs, vocabulary, bytes_col="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

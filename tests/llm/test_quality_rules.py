@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tabaudit.llm.quality_rules import DEFAULT_RULES, apply_rules, count_text, order_rules
+from tabaudit.llm.quality_rules import DEFAULT_RULES, apply_rules, count_text, few_distinct_words, order_rules
 
 
 def plain_counts(text: str) -> tuple:
@@ -40,3 +40,11 @@ def test_cascade_equals_all_rules(spark):
         assert row.rejected == any(rule.rejects(row.text or "") for rule in DEFAULT_RULES)
     assert set(order_rules(DEFAULT_RULES, [])) == set(DEFAULT_RULES)
     assert apply_rules(docs.limit(0)).collect() == []
+
+
+def test_few_distinct_words_at_every_length():
+    rng = random.Random(9)
+    junk = [f"w{i}" for i in range(30)]
+    for n in (500, 4_999, 5_000, 50_000):
+        assert few_distinct_words(" ".join(rng.choice(junk) for _ in range(n)))
+        assert not few_distinct_words(" ".join(f"w{rng.randrange(600)}" for _ in range(n)))
