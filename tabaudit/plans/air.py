@@ -29,7 +29,7 @@ from tabaudit.operators.summaries import (
     missing_report,
 )
 from tabaudit.plans.common import dataset_output, load
-from tabaudit.sources.snapshots import SnapshotTable
+from tabaudit.sources.snapshots import BucketTable
 from tabaudit.sources.tables import write_table
 
 READINGS = "air_readings"
@@ -355,12 +355,11 @@ def air_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_readings_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the readings into the current table: one row per id, latest delivery wins.
 
-    The current table is a snapshot folder; merging is idempotent, so
-    re-applying a batch leaves the table unchanged.
+    Merging is idempotent, so re-applying a batch leaves the table unchanged,
+    and later batches rewrite only the buckets of their readings.
     """
     path = table_path or dataset_output(spark, "air_readings_upsert", data_dir)
-    table = SnapshotTable(spark, path)
-    return table.merge_latest(readings(spark, data_dir), key="reading_id", order_col="received_at")
+    return BucketTable(spark, path).merge(readings(spark, data_dir), key="reading_id", order_col="received_at")
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""A keyed current table kept as numbered parquet snapshots in one folder.
-
-Spark alone has no MERGE for plain parquet, so the current table is stored as
-complete snapshots ``v000000000000``, ``v000000000001``... under one folder.
-A snapshot counts once Spark's job commit has written its ``_SUCCESS``
-marker; the highest committed snapshot is the current table.  A merge reads
-the snapshot before its version, keeps the latest row per key of the new
-rows and of the stored rows with the same keys (a partially aggregated
-``max_by``), carries the other stored rows over unchanged, and writes the
-next snapshot, so a failed or repeated merge never leaves a half-written
-current table and replaying the same batch under the same version gives
-the same snapshot.
-
-Old snapshots are kept; choosing how many to retain is left to the owner of
-the folder.
+"""Tables kept as numbered parquet snapshots in one folder.
+
+Spark alone has no MERGE for plain parquet.  A snapshot counts once Spark's job
+commit has written its ``_SUCCESS`` marker, so a failed or repeated write never
+leaves a half-written table, and a replayed batch that writes the same version
+again changes nothing.
+
+:class:`SnapshotTable` writes all rows each time, which suits small results.
+:class:`BucketTable` deals its rows out to buckets by key, and a version holds
+only the buckets that it changed; the current table is the newest copy of each.
+
+Old copies are kept; choosing how many to retain is left to the owner of the
+folder.
 """
 
 from __future__ import annotations
@@ -22,7 +20,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.operators.dedup import latest_per_key
+from tabaudit.functions.columns import column
+from tabaudit.operators.dedup import pick_per_key
 
 _VERSION = re.compile(r"^v(\d{12})$")
 
@@ -63,27 +62,55 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.version_path(vs[-1]))
 
-    def merge_latest(
-        self,
-        rows: DataFrame,
-        key: str,
-        order_col: str,
-        version: int | None = None,
-    ) -> DataFrame:
-        """Merge ``rows`` so each key keeps its row with the latest ``order_col``.
-
-        ``version`` numbers the new snapshot (a stream passes its batch id so
-        that a replayed batch rewrites the same snapshot); by default it is the
-        next free number.  Returns the new current table.
+
+class BucketTable(SnapshotTable):
+    """One row per key, merged batch by batch; a merge reads and writes only the buckets of its keys.
+
+    ``buckets`` is the number for a new table, best so large that one bucket fits
+    a task; a table keeps the number it was made with.
+    """
+
+    COLUMN = "__bucket"
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+        super().__init__(spark, path)
+        self.buckets = buckets
+
+    def bucket_paths(self, before: int | None = None) -> dict[str, str]:
+        """The newest committed copy of each bucket (older than version ``before`` if given)."""
+        jvm, fs, _ = self._fs()
+        newest = {}
+        for version in self.versions():
+            if before is None or version < before:
+                for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
+                    name, _, bucket = status.getPath().getName().partition("=")
+                    if name == self.COLUMN:
+                        newest[bucket] = f"{self.version_path(version)}/{self.COLUMN}={bucket}"
+        return newest
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """All rows (as of the version before ``before`` if given), or None for a table without any."""
+        paths = self.bucket_paths(before)
+        return self.spark.read.parquet(*sorted(paths.values())) if paths else None
+
+    def merge(self, rows: DataFrame, key: str, order_col: str, latest: bool = True, version: int | None = None) -> DataFrame:
+        """Merge ``rows`` so each key keeps its row with the latest, or else the earliest, ``order_col``.
+
+        ``version`` numbers the change (a stream passes its batch id, so that a
+        replayed batch writes the same version again); by default it is the next
+        free number.  Returns the new current table.
         """
-        existing = self.versions()
         if version is None:
-            version = existing[-1] + 1 if existing else 0
-        base = self.current(before=version)
-        if base is None:
-            merged = latest_per_key(rows, key, order_col)
-        else:
-            merged = latest_per_key(base.unionByName(rows.select(*base.columns)), key, order_col)
-        target = self.version_path(version)
-        merged.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+            version = max(self.versions(), default=-1) + 1
+        stored = self.bucket_paths(before=version)
+        count = next((int(bucket.partition("-of-")[2]) for bucket in stored), self.buckets)
+        bucket = F.concat(F.pmod(F.hash(column(key)), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+        touched = [row[0] for row in rows.select(bucket).distinct().collect()]  # as many as there are buckets at most
+        paths = [stored[name] for name in touched if name in stored]
+        if paths:
+            base = self.spark.read.parquet(*paths)
+            rows = base.unionByName(rows.select(*[column(c) for c in base.columns]))
+        merged = pick_per_key(rows, key, order_col, latest).withColumn(self.COLUMN, bucket)
+        merged.repartition(self.COLUMN).write.mode("overwrite").partitionBy(self.COLUMN).parquet(self.version_path(version))
+        current = self.current()
+        return rows.limit(0) if current is None else current

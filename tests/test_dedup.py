@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tabaudit.operators.dedup import distinct_rows, duplicate_keys, first_per_key, latest_per_key, version_report
-from tabaudit.sources.snapshots import SnapshotTable
+from tabaudit.sources.snapshots import BucketTable
 
 T0 = dt.datetime(2021, 3, 10, 12, 0, 0)
 
@@ -69,18 +69,18 @@ def test_snapshot_merge_is_idempotent_and_split_invariant(spark, scratch):
     df = deliveries(spark)
     whole = latest_per_key(df, "id", "received_at")
 
-    one = SnapshotTable(spark, f"{scratch}/one")
-    one.merge_latest(df, "id", "received_at")
-    again = one.merge_latest(df, "id", "received_at")
+    one = BucketTable(spark, f"{scratch}/one")
+    one.merge(df, "id", "received_at")
+    again = one.merge(df, "id", "received_at")
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
     assert one.versions() == [0, 1]
 
-    split = SnapshotTable(spark, f"{scratch}/split")
+    split = BucketTable(spark, f"{scratch}/split")
     ordered = df.orderBy("received_at").collect()
     for i, chunk in enumerate((ordered[:3], ordered[3:5], ordered[5:])):
-        split.merge_latest(spark.createDataFrame(chunk, df.schema), "id", "received_at", version=i)
+        split.merge(spark.createDataFrame(chunk, df.schema), "id", "received_at", version=i)
     # replaying batch 1 after a restart leaves the table as it was
-    split.merge_latest(spark.createDataFrame(ordered[3:5], df.schema), "id", "received_at", version=1)
+    split.merge(spark.createDataFrame(ordered[3:5], df.schema), "id", "received_at", version=1)
     final = split.current()
     assert final.exceptAll(whole).count() == 0 and whole.exceptAll(final).count() == 0
 
@@ -96,13 +96,13 @@ def test_upsert_job_equals_latest_per_id(spark, odd_dir):
 
 def test_snapshot_ignores_a_half_written_version(spark, scratch):
     df = deliveries(spark)
-    table = SnapshotTable(spark, f"{scratch}/t")
-    table.merge_latest(df.filter("id = 1"), "id", "received_at")
+    table = BucketTable(spark, f"{scratch}/t")
+    table.merge(df.filter("id = 1"), "id", "received_at")
     # A merge that died before its commit leaves a folder without _SUCCESS.
-    df.limit(1).write.parquet(table.version_path(1))
+    df.limit(1).write.parquet(f"{table.version_path(1)}/{BucketTable.COLUMN}=0-of-32")
     (spark.sparkContext._jvm.java.io.File(f"{table.version_path(1)}/_SUCCESS")).delete()
     assert table.versions() == [0]
-    merged = table.merge_latest(df.filter("id = 2"), "id", "received_at")
+    merged = table.merge(df.filter("id = 2"), "id", "received_at")
     assert table.versions() == [0, 1]
     assert sorted(r["id"] for r in merged.collect()) == [1, 2]
 
@@ -113,8 +113,27 @@ def test_snapshot_merges_equal_one_merge(spark, scratch):
     base = spark.range(100, 140).selectExpr("id", "timestamp'2021-03-10 12:00:00' AS received_at", "1.0 AS v", "'b' AS s")
     whole = latest_per_key(df.unionByName(base), "id", "received_at")
     for name in ("a", "b"):
-        table = SnapshotTable(spark, f"{scratch}/{name}")
-        table.merge_latest(df.filter("id = 1").unionByName(base), "id", "received_at")
-        table.merge_latest(df.filter("id <> 1 OR v = 5.1"), "id", "received_at")
+        table = BucketTable(spark, f"{scratch}/{name}")
+        table.merge(df.filter("id = 1").unionByName(base), "id", "received_at")
+        table.merge(df.filter("id <> 1 OR v = 5.1"), "id", "received_at")
         out = table.current()
         assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0
+
+
+def test_merge_leaves_untouched_buckets_alone(spark, scratch):
+    table = BucketTable(spark, f"{scratch}/t", buckets=16)
+    rows = spark.range(200).selectExpr("id", "timestamp'2021-03-10 12:00:00' AS received_at", "'old' AS v")
+    table.merge(rows, "id", "received_at")
+    before = table.bucket_paths()
+    merged = BucketTable(spark, f"{scratch}/t", buckets=5).merge(rows.where("id = 7").selectExpr("id", "received_at + interval 1 day AS received_at", "'new' AS v"), "id", "received_at")
+    after = table.bucket_paths()
+    assert len(before) == 16 and sum(before[b] != after[b] for b in after) == 1
+    assert merged.count() == 200 and [r.id for r in merged.where("v = 'new'").collect()] == [7]
+    first = table.merge(rows.where("id = 7"), "id", "received_at", latest=False)
+    assert first.where("v = 'new'").count() == 0
+
+
+def test_merge_of_nothing(spark, scratch):
+    table = BucketTable(spark, f"{scratch}/t")
+    assert table.merge(deliveries(spark).limit(0), "id", "received_at").count() == 0
+    assert table.current() is None and table.versions() == [0]
