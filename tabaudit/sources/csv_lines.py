@@ -6,6 +6,8 @@ typed columns) or rejected with the first reason that applies:
 
 ``blank``
     empty after removing trailing ``\\r`` and spaces;
+``no_header``
+    in a file without a line 1, or with a blank one;
 ``header``
     equal to the file's header text (a header repeated inside the file);
 ``field_count``
@@ -20,10 +22,9 @@ The header text is line 1 without a leading byte-order mark and without
 trailing ``\\r`` and spaces; a header whose first field is empty has a
 row-index column.  Everything is expressed with built-in string and array
 functions, so lines are classified inside whole-stage codegen.  Lines meet
-their file's header through one equi-join on ``file_name``: the header side
-has one row per file and is broadcast after a bounded count shows it is
-small (no shuffle of the lines at all); with more files than the bound it
-is a shuffle join, where adaptive execution splits a very large file.
+their file's header through one equi-join on ``file_name``.  The header side has
+one row per file; Spark broadcasts it where its size estimate allows, and
+otherwise shuffles, where adaptive execution splits a very large file.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ INT_LITERAL = r"^[+-]?[0-9]+$"
 DOUBLE_LITERAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
 # A comma followed by an even number of double quotes lies outside quotes.
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-REASONS = ("blank", "header", "field_count", "bad_value")
+REASONS = ("blank", "no_header", "header", "field_count", "bad_value")
 
 
 def strip_line_end(line: Column) -> Column:
@@ -98,7 +99,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         raw.endswith("\r").alias("has_crlf"),
         text.alias("header_text"),
         F.split(text, ",", -1).alias("header_fields"),
-    ).withColumn("has_index_column", F.col("header_fields")[0] == F.lit(""))
+    ).withColumn("has_index_column", (F.col("header_fields")[0] == F.lit("")) & (F.col("header_text") != F.lit("")))
 
 
 def _type_map(types: dict[str, str]) -> Column:
@@ -120,9 +121,7 @@ def _bad_value(value: Column, kind: Column) -> Column:
 def classify_lines(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -> DataFrame:
     """Every line after line 1 with its fields and ``reason`` (NULL when accepted).
 
-    Columns: ``file_name, line_no, header_fields, fields, reason``.  A file
-    without a line 1 has no header to judge its lines by; they are rejected
-    with reason ``no_header``.
+    Columns: ``file_name, line_no, header_fields, fields, reason``.
     """
     headers = file_headers(lines).select("file_name", "header_text", "header_fields")
     body = lines.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
@@ -135,8 +134,8 @@ def classify_lines(lines: DataFrame, types: dict[str, str] = AIR_EXPORT_TYPES) -
         lambda b: b,
     )
     reason = (
-        F.when(header.isNull(), F.lit("no_header"))
-        .when(text == F.lit(""), F.lit("blank"))
+        F.when(text == F.lit(""), F.lit("blank"))
+        .when(F.coalesce("header_text", F.lit("")) == F.lit(""), F.lit("no_header"))
         .when(text == F.col("header_text"), F.lit("header"))
         .when(F.size(fields) != F.size(header), F.lit("field_count"))
         .when(bad, F.lit("bad_value"))

@@ -111,3 +111,13 @@ def test_against_brute_force(spark, dataset, sf01, odd_dir):
     lines = spark.read.parquet(f"{data_dir}/air_csv_lines.parquet")
     got = {(r["file_name"], r["line_no"]): r["reason"] for r in classify_lines(lines).collect()}
     assert got == expected
+
+
+def test_files_without_a_header(spark):
+    # Exports made up for the test: one has no line 1, one a blank one.
+    rows = [("none", 2, "1,2"), ("none", 3, " \r"), ("blank", 1, "\ufeff \r"), ("blank", 2, ""), ("blank", 3, "1")]
+    table = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    reasons = {(r.file_name, r.line_no): r.reason for r in classify_lines(table).collect()}
+    assert reasons == {("none", 2): "no_header", ("none", 3): "blank", ("blank", 2): "blank", ("blank", 3): "no_header"}
+    got = {r.file_name: (r.has_index_column, r.has_bom, r.has_crlf, r.n_lines, r.n_accepted, r.n_rejected) for r in file_summary(table).collect()}
+    assert got == {"none": (None, None, None, 2, 0, 2), "blank": (False, True, True, 3, 0, 2)}
