@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabaudit.functions.columns import column, field_type, is_floating_type, is_numeric_type, string_columns
 from tabaudit.operators.checks import LevelsCheck, MissingCheck, RangeCheck
 from tabaudit.operators.summaries import flag_counts
 
@@ -179,3 +180,34 @@ def rule_failures(df: DataFrame, rules: list[Rule], keep: list[str]) -> DataFram
         lambda x: x.isNotNull(),
     )
     return df.select(*[F.col(f"`{c}`") for c in keep], F.explode(failed).alias("rule_id"))
+
+
+def suggest_rules(df: DataFrame, table_name: str, most_levels: int = 50) -> DataFrame:
+    """A starter set of rules that ``df`` itself keeps, one row each in the form of the rules table.
+
+    Numeric columns get the range of their values, text columns with up to
+    ``most_levels`` different values get these as levels, and columns that are
+    never NULL a missing rule.  A first pass estimates how many different values
+    text columns have, so that only small sets are gathered.
+    """
+    text = string_columns(df)
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(column(c))).alias(f"e{i}") for i, c in enumerate(text)]
+    estimates = df.agg(*sketches).first() if text else ()
+    few = [c for c, n in zip(text, estimates, strict=True) if n <= 2 * most_levels]
+    none = F.lit(None)
+    rule = lambda name, kind, lower=none, upper=none, levels=none: F.struct(
+        F.lit(name).alias("column_name"), F.lit(kind).alias("check_kind"), lower.cast("double").alias("lower"), upper.cast("double").alias("upper"), levels.cast("array<string>").alias("levels")
+    )
+    rules, found = [], []
+    for i, name in enumerate(df.columns):
+        found.append(F.count_if(column(name).isNull()).alias(f"nulls{i}"))
+        rules.append(F.when(F.col(f"nulls{i}") == 0, rule(name, "missing")))
+        kind = field_type(df, name)
+        if is_numeric_type(kind):
+            value = F.when(~F.isnan(column(name)), column(name)) if is_floating_type(kind) else column(name)
+            found += [F.min(value).alias(f"min{i}"), F.max(value).alias(f"max{i}")]
+            rules.append(F.when(F.col(f"min{i}").isNotNull(), rule(name, "range", F.col(f"min{i}"), F.col(f"max{i}"))))
+        elif name in few:
+            found.append(F.sort_array(F.collect_set(column(name))).alias(f"levels{i}"))
+            rules.append(F.when(F.size(f"levels{i}").between(1, most_levels), rule(name, "levels", levels=F.col(f"levels{i}"))))
+    return df.agg(*found).select(F.lit(table_name).alias("table_name"), F.inline(F.array_compact(F.array(*rules))))

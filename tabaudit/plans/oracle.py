@@ -8,6 +8,7 @@ share a file.  The test suite compares every job with its SQL.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -27,8 +28,9 @@ SHARED_SQL = {
 
 
 def sql_for(name: str) -> str:
-    """The SQL text stating the result of job ``name``."""
-    return (SQL_DIR / f"{SHARED_SQL.get(name, name)}.sql").read_text()
+    """The SQL text stating the result of job ``name``; ``@job`` in it stands for the SQL of another job."""
+    text = (SQL_DIR / f"{SHARED_SQL.get(name, name)}.sql").read_text()
+    return re.sub(r"@(\w+)", lambda job: sql_for(job[1]).strip().rstrip(";"), text)
 
 
 def oracle_queries() -> dict[str, str]:

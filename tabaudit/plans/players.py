@@ -281,6 +281,30 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def qb_opponent_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterback seasons by completions relative to what their opponents usually allow.
+
+    Every week's attempts times the completion rate that the opponent allowed
+    that season are the completions to expect; above 1 is better than usual.
+    """
+    rows = distinct_rows(qb_rows(spark, data_dir)).dropna(subset=["completions", "attempts", "opponent_team"])
+    against = rows.groupBy("player_id", "season", "opponent_team").agg(F.sum("completions").alias("completions"), F.sum("attempts").alias("attempts"))
+    allowed = against.groupBy("season", "opponent_team").agg(
+        F.coalesce(F.try_divide(F.sum("completions"), F.sum("attempts")), F.lit(0.0)).alias("allowed_rate")
+    )
+    seasons = (
+        against.join(allowed, ["season", "opponent_team"])
+        .groupBy("player_id", "season")
+        .agg(
+            F.sum("completions").alias("completions_sum"),
+            F.sum("attempts").alias("attempts_sum"),
+            F.sum(F.col("attempts") * F.col("allowed_rate")).alias("expected_completions"),
+        )
+        .where("attempts_sum >= 50")
+    )
+    return seasons.withColumn("completion_index", F.try_divide("completions_sum", "expected_completions"))
+
+
 # --- ingest and checks ---------------------------------------------------------
 
 

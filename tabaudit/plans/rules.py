@@ -9,10 +9,11 @@ skipped by the other jobs.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules, rule_failures, rule_outcome_counts
+from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules, rule_failures, rule_outcome_counts, suggest_rules
 from tabaudit.plans import air, players
 from tabaudit.plans.common import dataset_output, load
 from tabaudit.sources.tables import write_table
@@ -72,3 +73,9 @@ def rule_failures_long(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, air_rules = _air_rules(spark, data_dir)
     failures = rule_failures(targets[air.READINGS], air_rules, keep=READING_KEY)
     return write_table(failures, dataset_output(spark, "rule_failures_long", data_dir))
+
+
+def check_rules_suggested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that the cleaned readings and the weekly player rows keep today, for a data steward to review."""
+    suggested = [suggest_rules(df, name) for name, df in rule_targets(spark, data_dir).items()]
+    return reduce(DataFrame.unionByName, suggested)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules
@@ -134,3 +136,24 @@ def test_nan_bounds_are_greater_than_every_number(spark):
         row = {"rule_id": 1, "table_name": "t", "column_name": "v", "check_kind": "range", "lower": lower, "upper": upper, "levels": None}
         rule = _to_rules([row])[0]
         assert [r[0] for r in df.select(in_range(df["v"], rule.lower, rule.upper)).collect()] == expected
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_suggested_rules_against_pandas(spark, dataset, sf001, odd_dir):
+    folder = sf001 if dataset == "sf0.001" else odd_dir
+    want = set()
+    for name in ("air_readings", "player_weeks"):
+        table = pq.read_table(f"{folder}/{name}.parquet")
+        for column in table.column_names:
+            values = table[column].to_pylist()
+            if isinstance(values[0], int | float) or pa.types.is_floating(table.schema.field(column).type):
+                values = [None if v == -200 and name == "air_readings" else v for v in values]
+                known = [v for v in values if v is not None and v == v]
+                if known:
+                    want.add((name, column, "range", float(min(known)), float(max(known)), None))
+            elif pa.types.is_string(table.schema.field(column).type) and 1 <= len(levels := set(values) - {None}) <= 50:
+                want.add((name, column, "levels", None, None, tuple(sorted(levels))))
+            if None not in values:
+                want.add((name, column, "missing", None, None, None))
+    got = rule_jobs.check_rules_suggested(spark, folder).collect()
+    assert {(*r[:5], r.levels and tuple(r.levels)) for r in got} == want and len(got) == len(want)
