@@ -47,4 +47,43 @@ def test_additions_and_redaction(spark):
     redacted = [r.text for r in pd_.redact(found).collect()]
     assert redacted[:3] == texts[:3] and set(redacted[3:]) == {"call [PHONE] or mail [EMAIL] now"}
     none = pd_.fit_spans(docs.limit(0))
+    assert set(none.thresholds.values()) == {2.0}
     assert pd_.find_personal_data(docs.limit(0), none).collect() == []
+
+
+def test_forms_that_the_exact_rules_miss(spark):
+    """Fitted on exact forms only; the looser ones, made up for the test, stand in other texts."""
+    rng = random.Random(5)
+    words = lambda n: " ".join(rng.choice("we met them after the long talk about new plans and old maps".split()) for _ in range(n))
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    octet = lambda: str(rng.randrange(1, 256))
+
+    def card() -> str:
+        body = "4" + digits(14)
+        return next(body + str(d) for d in range(10) if pd_.passes_check("card", body + str(d)))
+
+    exact = {
+        "email": lambda: f"{rng.choice('abcdef')}{digits(2)}@example.org",
+        "ip": lambda: ".".join(octet() for _ in range(4)),
+        "card": card,
+        "phone": lambda: f"+1 ({digits(3)}) 555-{digits(4)}",
+    }
+    loose = {
+        "email": lambda: f"bob{digits(1)} (at) example (dot) org",
+        "ip": lambda: "[.]".join(octet() for _ in range(4)),
+        "card": lambda: ".".join(re.findall("....", card())),
+        "phone": lambda: f"({digits(3)}) 555-{digits(4)}",
+    }
+    clean = [lambda: "2021-03-04 10:20", lambda: "12 500 000", lambda: "home (at) last. Then", lambda: "1999 2003 2007", lambda: "4" * 15 + "1"]
+    place = lambda made: f"{words(rng.randrange(3, 30))} {made} {words(rng.randrange(3, 30))}"
+    fit = [(place(exact[kind]()),) for kind in exact for _ in range(300)]
+    model = pd_.fit_spans(spark.createDataFrame(fit, "text string"))
+    rare = pd_.fit_spans(spark.createDataFrame(fit[:910] + [(words(20),)] * 500, "text string"))
+    assert rare.thresholds["phone"] <= 1  # ten numbers in the whole corpus still set a threshold
+    for kind, made in loose.items():
+        texts = [place(made()) for _ in range(200)]
+        assert not any(pd_.base_spans(t) for t in texts)
+        hits = sum(any(s[0] == kind for s in pd_.all_spans(t, model)) for t in texts)
+        assert hits >= 180, (kind, hits)
+    wrong = sum(bool(pd_.all_spans(place(made()), model)) for made in clean for _ in range(40))
+    assert wrong <= 10, wrong
