@@ -30,8 +30,11 @@ def unescape(text: Column) -> Column:
 
 
 def token_estimate(text: Column) -> Column:
-    """Words and punctuation marks of a text, at least 1."""
-    return F.greatest(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")), F.lit(1)).cast("long")
+    """A text's tokens, at least 1: every eight letters or digits of a word, every mark, and every
+    character of the scripts that put no spaces between words."""
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+    pattern = rf"[{unspaced}]|[\p{{L}}\p{{N}}&&[^{unspaced}]]{{1,8}}|[^\p{{L}}\p{{N}}\s]"
+    return F.greatest(F.regexp_count(text, F.lit(pattern)), F.lit(1)).cast("long")
 
 
 def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
@@ -44,13 +47,19 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) ->
     window repeat earlier ones and ``n_turns`` are its own.  ``loss`` lists
     start (from 0) and length, in characters of the formatted text.
 
-    A window keeps within ``budget`` tokens unless one of its own turns is
-    longer than half of what the system turn and the history leave.
+    What the system turn and the history leave of ``budget`` is the room for
+    own turns.  A window keeps within it unless one turn is longer than half of
+    the room.  A system turn that leaves less than a quarter of the budget gets
+    that quarter added, so that it isn't repeated for every few words.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     later = Window.partitionBy("conv_id").orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
     is_system = F.col("system.role") == "system"
-    stride = F.greatest(F.lit(1), (budget - history - F.when(is_system, F.col("system.tokens")).otherwise(0)) / 2)
+    system_tokens = F.when(is_system, F.col("system.tokens")).otherwise(0)
+    is_head = is_system & (F.col("n") == 1)
+    room = F.greatest(F.lit(budget / 4), budget - history - system_tokens)
+    # Own turns begin within a stride, and the last of them may end beyond it.
+    stride = F.greatest(room / 2, room - F.col("longest"), F.lit(1))
     turn = lambda window, kind, n, role, text: F.struct(
         window.alias("window"), F.lit(kind).alias("kind"), n.alias("n"), role.alias("role"), text.alias("text")
     )
@@ -61,11 +70,13 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) ->
         .withColumn("n", F.row_number().over(in_order))
         .withColumn("before", F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
         .withColumn("system", F.first(F.struct("role", "text", "tokens")).over(in_order))
+        .withColumn("before", F.when(is_head, 0).otherwise(F.col("before") - system_tokens))
+        .withColumn("longest", F.coalesce(F.max(F.when(~is_head, F.col("tokens"))).over(Window.partitionBy("conv_id")), F.lit(0)))
         .withColumn("window", F.floor(F.col("before") / stride))
         .withColumn("opens", F.lag("window").over(in_order) != F.col("window"))
         .withColumn("next", F.min(F.struct("window", "before")).over(later))
     )
-    repeats = (F.col("next.before") - F.col("before") <= history) & ~(is_system & (F.col("n") == 1))
+    repeats = (F.col("next.before") - F.col("before") <= history) & ~is_head
     placed = numbered.select(
         "conv_id",
         F.inline(

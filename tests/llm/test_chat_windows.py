@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tabaudit.llm.chat_windows import END, format_windows, read_learned, read_turns
+from tabaudit.llm.chat_windows import END, format_windows, read_learned, read_turns, token_estimate
 
 
 def made_up_turns() -> list[tuple]:
@@ -42,3 +42,22 @@ def test_every_turn_once_and_every_target_once(spark):
 
 def test_empty_table(spark):
     assert format_windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
+
+
+def test_budget_fill_and_long_system_turns(spark):
+    """Conversations made up for the test: Chinese, short turns, and a system turn beyond the budget."""
+    role = lambda turn: ("user", "assistant")[turn % 2]
+    rows = [(1, t, role(t), "\u4f60\u597d\u5417" * 100) for t in range(20)]
+    rows += [(2, t, role(t), " ".join(["word"] * 20)) for t in range(400)]
+    rows += [(3, 0, "system", "rule " * 1_200)] + [(3, t, role(t), "a few words") for t in range(1, 41)]
+    rows += [(4, 0, "system", "rule " * 100)] + [(4, t, role(t), " ".join(["word"] * 20)) for t in range(1, 400)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    texts = F.transform(F.split("text", END), lambda piece: F.substring_index(piece, "[text]", -1))
+    tokens = windows.select("conv_id", "window", F.explode(texts).alias("piece")).where("piece != ''").groupBy("conv_id", "window")
+    used: dict[int, list[int]] = {}
+    for row in tokens.agg(F.sum(token_estimate(F.col("piece"))).alias("n")).orderBy("conv_id", "window").collect():
+        used.setdefault(row.conv_id, []).append(row.n)
+    assert len(used[1]) >= 7 and max(used[1]) <= 1024
+    for conv in (2, 4):
+        assert max(used[conv]) <= 1024 and min(used[conv][1:-1]) >= 950
+    assert len(used[3]) == 1
