@@ -3,7 +3,8 @@
 Documents are cut into overlapping windows of words, for each class of template
 lengths so that a template always lies in one window whole.  A window and a
 template that share a band value are compared: the template is found when the
-window contains the required share of its word shingles.
+window contains the required share of its word shingles, and all of the words
+that tell it from its neighbours, such as its version.
 
 Each band is one minimum of the shingles' hashes under its own seed, and the
 number of bands follows from the smallest similarity that a window with the
@@ -22,9 +23,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.llm.license_texts import LICENSE_TEXTS
+from tabaudit.llm.license_texts import LICENSE_TEXTS, TELLING_WORDS
 
 NOT_WORD = r"[^\p{L}\p{N}]+"
+SLICE = 1 << 13  # words
 
 
 def template_words(text: str) -> list[str]:
@@ -65,12 +67,13 @@ def _shingles(words: Column, shingle: int) -> Column:
 
 
 def _bands(shingles: Column, seeds: Column) -> Column:
-    return F.transform(seeds, lambda seed: F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(seed))))
+    return F.transform(seeds, lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, seed))))
 
 
 def find_licenses(
     docs: DataFrame,
     templates: Mapping[str, str] = LICENSE_TEXTS,
+    telling: Mapping[str, list[str]] = TELLING_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
     shingle: int = 5,
@@ -81,8 +84,10 @@ def find_licenses(
 
     Words are runs of letters and digits, compared in lower case.  Of several
     places in the documents of one id, the best and then the first is given, so
-    repeated rows give one result.  Null and empty texts have no license, and
-    templates must have ``shingle`` words at least.
+    repeated rows give one result.  Null and empty texts have no license.
+    Templates must have ``shingle`` words at least, and ``telling`` lists runs
+    of exactly so many words that a place must have to count as the license.
+    Long texts are cut into overlapping slices before their windows are made.
     """
     spark = docs.sparkSession
     rows, anchors = [], {}
@@ -90,8 +95,11 @@ def find_licenses(
         words = template_words(text)
         if len(words) < shingle:
             raise ValueError(f"{name}: a template needs {shingle} words")
+        runs = [template_words(run) for run in telling.get(name, [])]
+        if any(len(run) != shingle for run in runs):
+            raise ValueError(f"{name}: telling words come in runs of {shingle}")
         size = length_class(len(words))
-        rows.append((name, size, words))
+        rows.append((name, size, words, runs))
         anchors.setdefault(size, set()).update(anchor_words(words, shingle, containment))
     rng = random.Random(11)
     seeds = {size: [rng.getrandbits(63) for _ in range(bands_needed(size, shingle, containment, miss))] for size in anchors}
@@ -103,11 +111,16 @@ def find_licenses(
     found = docs.where(text.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{any_anchor})(?![\p{{L}}\p{{N}}])")).select(
         F.col(f"`{id_col}`").alias("id"), F.filter(F.split(text, NOT_WORD), lambda w: w != "").alias("words")
     )
+    overlap = 2 * max(anchors)  # the longest window
+    slices = F.transform(
+        F.sequence(F.lit(0), F.size("words"), F.lit(SLICE)), lambda p: F.struct(p.alias("from"), F.slice("words", p + 1, SLICE + overlap).alias("words"))
+    )
+    found = found.select("id", F.inline(slices))
 
     def windows(size: int) -> Column:
         step, anchored = size // 2, F.array(*map(F.lit, sorted(anchors[size])))
-        starts = F.sequence(F.lit(0), F.size("words"), F.lit(step))
-        cut = F.transform(starts, lambda p: F.struct(F.lit(size).alias("size"), p.alias("at"), F.slice("words", p + 1, size + step).alias("words")))
+        starts = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(SLICE - 1)), F.lit(step))
+        cut = F.transform(starts, lambda p: F.struct(F.lit(size).alias("size"), (F.col("from") + p).alias("at"), F.slice("words", p + 1, size + step).alias("words")))
         return F.filter(cut, lambda w: F.arrays_overlap(w["words"], anchored))
 
     def with_bands(df: DataFrame) -> DataFrame:
@@ -118,8 +131,11 @@ def find_licenses(
         return df.select("*", F.posexplode(signature).alias("band", "value"))
 
     wanted = with_bands(
-        spark.createDataFrame(rows, "license string, size int, words array<string>").select(
-            "license", "size", _shingles(F.col("words"), shingle).alias("shingles")
+        spark.createDataFrame(rows, "license string, size int, words array<string>, runs array<array<string>>").select(
+            "license",
+            "size",
+            _shingles(F.col("words"), shingle).alias("shingles"),
+            F.flatten(F.transform("runs", lambda run: _shingles(run, shingle))).alias("telling"),
         )
     ).withColumnRenamed("shingles", "wanted")
     cut = found.select("id", F.inline(F.concat(*[windows(size) for size in sorted(anchors)])))
@@ -127,7 +143,7 @@ def find_licenses(
         with_bands(cut.select("id", "size", "at", _shingles(F.col("words"), shingle).alias("shingles")))
         .join(F.broadcast(wanted), ["size", "band", "value"])  # as small as the templates
         .withColumn("share", F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted"))
-        .where(F.col("share") >= containment)
+        .where((F.col("share") >= containment) & (F.size(F.array_except("telling", "shingles")) == 0))
     )
     best = F.max(F.struct("share", (-F.col("at")).alias("at")))
     return (

@@ -2,6 +2,7 @@
 
 LICENSE_TEXTS = {
     "MIT/notice": "Released under the MIT License.",
+    "MIT/licensed": "Licensed under the MIT License.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -13,21 +14,61 @@ LICENSE_TEXTS = {
         'you may not use this file except in compliance with the License. You may obtain a copy of the License at '
         "http://www.apache.org/licenses/LICENSE-2.0"
     ),
+    "GPL-2.0/notice": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    ),
     "GPL-3.0/notice": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-3.0": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."
     ),
-    "CC-BY-NC-4.0/notice": "Licensed under CC BY-NC 4.0.",
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."
+    ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version."
+    ),
+    "CC-BY-4.0/notice": "Licensed under CC BY 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0/notice": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0/notice": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "BSD-2-Clause": (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE "
+        "IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    ),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
     ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+
+# Runs of five words that tell a license from its neighbours: a place without them is another license.
+TELLING_WORDS = {
+    "GPL-2.0/notice": ["gnu general public license version", "general public license version 2"],
+    "GPL-2.0": ["the gnu general public license", "version 2 of the license"],
+    "GPL-3.0/notice": ["gnu general public license version", "general public license version 3"],
+    "GPL-3.0": ["the gnu general public license", "version 3 of the license"],
+    "AGPL-3.0": ["gnu affero general public license", "version 3 of the license"],
+    "LGPL-2.1": ["gnu lesser general public license", "2 1 of the license"],
+    "CC-BY-4.0": ["commons attribution 4 0 international"],
+    "CC-BY-SA-4.0": ["attribution sharealike 4 0 international"],
+    "CC-BY-NC-4.0": ["attribution noncommercial 4 0 international"],
+    "BSD-2-Clause": ["with the distribution this software"],
+}
