@@ -14,6 +14,7 @@ from tabaudit.operators.checks import (
 )
 from tabaudit.operators.cleaning import nullify_sentinels
 from tabaudit.operators.dedup import distinct_rows, duplicate_keys, first_per_key, latest_per_key, version_report
+from tabaudit.operators.nearest import nearest_places
 from tabaudit.operators.ranking import Leaderboard, group_measures, top_k, top_per_group
 from tabaudit.operators.rules import active_rules, apply_rules, invalid_rules, rule_failures, rule_outcome_counts
 from tabaudit.operators.summaries import (
@@ -52,6 +53,7 @@ __all__ = [
     "latest_per_key",
     "merge_summaries",
     "missing_report",
+    "nearest_places",
     "nullify_sentinels",
     "outcome",
     "sample_outcomes",

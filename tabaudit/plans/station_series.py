@@ -1,4 +1,4 @@
-"""Series derived from station readings: gaps closed, months restated, carbon monoxide estimated."""
+"""Series derived from station readings: gaps closed, months restated, carbon monoxide estimated, neighbours compared."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tabaudit.functions.timeparse import measurement_time, parse_mdy_date
 from tabaudit.operators.cleaning import nullify_sentinels
 from tabaudit.operators.dedup import distinct_rows, latest_per_key
-from tabaudit.plans.air import SENTINEL, readings
+from tabaudit.operators.nearest import nearest_places
+from tabaudit.plans.air import SENTINEL, STATIONS, readings
+from tabaudit.plans.common import load
 from tabaudit.plans.stations import HOURLY_MEANS, air_curated_hourly
 
 RESTATED = ("temperature", "co_gt", "no2_gt")
@@ -141,3 +143,26 @@ def co_gt_calibrated_fill(spark: SparkSession, data_dir: str, fewest: int = 30)
         .join(fits, F.col("station_id").eqNullSafe(F.col("fitted_station")), "left")
         .select("reading_id", "station_id", F.coalesce("n", F.lit(0)).alias("n_calibration"), F.when(F.col("n") >= fewest, estimate).alias("co_gt_estimate"))
     )
+
+
+def station_neighbour_temperatures(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The hourly temperature of each station beside the median of its ``k`` nearest stations.
+
+    Every hourly value is sent to the stations that have its own as a
+    neighbour, and one grouped aggregate brings them together.
+    """
+    hourly = air_curated_hourly(spark, data_dir).where("temperature_mean is not null").select("station_id", "hour_start", "temperature_mean")
+    near = nearest_places(load(spark, data_dir, STATIONS), "station_id", "latitude", "longitude", k)
+    near = near.select(F.col("station_id").alias("of"), F.col("neighbour").alias("station_id"), "rank")
+    sent = hourly.join(near, "station_id").select(F.col("of").alias("station_id"), "hour_start", "temperature_mean", "rank")
+    value = lambda rank: F.max(F.when(F.col("rank") == rank, F.col("temperature_mean")))
+    together = (
+        hourly.withColumn("rank", F.lit(0))
+        .unionByName(sent)
+        .groupBy("station_id", "hour_start")
+        .agg(value(0).alias("temperature_mean"), F.array_sort(F.array_compact(F.array(*[value(i + 1) for i in range(k)]))).alias("theirs"))
+        .where("temperature_mean is not null and size(theirs) > 0")
+    )
+    n = F.size("theirs")
+    middle = (F.get("theirs", F.floor((n - 1) / 2).cast("int")) + F.get("theirs", F.floor(n / 2).cast("int"))) / 2
+    return together.select("station_id", "hour_start", "temperature_mean", n.alias("n_neighbours"), middle.alias("neighbour_median"))
