@@ -4,13 +4,16 @@ The join is a sparse product of the document-by-shingle matrix with its
 transpose, cut into blocks that can hold similar documents at all:
 
 1. Documents with equal shingle sets form a class; only classes are compared.
-2. Shingle hashes are cut into ranges, so many that more of them hold two
-   shingles or more than two linked sets of that size can have differences.
-   At least one of these holds the same shingles in both, and its content is a
-   key that both sets have.  Single common shingles are no keys, and passages
-   that many documents share seldom fill a range alone.
+2. Shingle hashes are cut into ranges, so many that more of them hold
+   shingles than two linked sets of that size can have differences.  At least
+   one of these holds the same shingles in both, and its content is a key that
+   both sets have.  The fullest ranges come first and only as many count as
+   are needed, so that single common shingles are seldom keys and passages that
+   many documents share seldom fill a range alone.
 3. Classes with a common key fall into one cluster.  All linked pairs lie
-   inside clusters.
+   inside clusters.  In a large table chance keys can chain unlike classes into
+   large clusters; these are cut again by keys from other ranges, which link
+   only what lies in the same cluster already.
 4. A cluster's incidence matrix is multiplied row by row.  A row need not be
    compared once it is in the same component as all others, so a large group
    of near copies costs a few rows, not all pairs.  Clusters too large for one
@@ -47,21 +50,19 @@ class RangeKeys:
     With similarity ``t``, sets of at most ``n / t`` shingles differ from one of
     ``n`` in ``n * (1 - t) / t`` at most.  The number of ranges depends on a
     size level, and a set has keys for its own level and for that of the
-    largest set it can link to.  Where no number of ranges would do for ranges
-    of two shingles (low similarities), those of one count, too.  A set that by
+    largest set it can link to.  Of the ranges that hold shingles, one more than
+    there can be differences are keys, the fullest first: the first one that
+    two sets share has only differing ranges before it in either.  A set that by
     chance has too few such ranges also has the first ``n - ceil(t * n) + 1`` shingles as keys, of which two linked sets
     share one in any order of all shingles.
+
+    Each ``family`` cuts the hashes into other ranges.
     """
 
-    def __init__(self, percent: int):
-        self.percent, self.step = percent, max(1.7, 100 / percent)
+    def __init__(self, percent: int, family: int = 0):
+        self.percent, self.family, self.step = percent, family, max(1.5, 100 / percent)
         wanted = 1.12 * (100 - percent) / percent
-        filled = {  # expected share of ranges with so many shingles or more, by the ranges for each shingle
-            2: lambda r: r * (1 - math.exp(-1 / r) * (1 + 1 / r)),
-            1: lambda r: r * (1 - math.exp(-1 / r)),
-        }
-        enough = [(r / 100, k) for k in (2, 1) for r in range(2, 200) if filled[k](r / 100) >= wanted]
-        self.ranges, self.fill = enough[0] if enough else (2.0, 1)
+        self.ranges = next((r / 100 for r in range(2, 200) if r / 100 * (1 - math.exp(-100 / r)) >= wanted), 2.0)
 
     def level(self, n: int) -> int:
         return math.ceil(math.log(n) / math.log(self.step) - 1e-9)
@@ -71,16 +72,22 @@ class RangeKeys:
         n = len(found)
         if not n:
             return found
-        out, fewest = [], n
+        if self.family:
+            found = np.sort(mix(found + np.uint64(self.family)))
+        out, needed, enough = [], n * (100 - self.percent) // self.percent + 1, True
         for level in sorted({self.level(n), self.level(n * 100 // self.percent)}):
             count = np.uint64(math.ceil(self.ranges * self.step**level) + 1)
             place = ((found >> np.uint64(32)) * count) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             salt = mix(place[first] + (np.uint64(level + 1) << np.uint64(40)))
-            full = np.diff(np.append(first, n)) >= self.fill
-            out.append(mix(np.add.reduceat(found, first) ^ salt)[full])
-            fewest = min(fewest, int(full.sum()))
-        if fewest <= n * (100 - self.percent) // self.percent:
+            contents, held = mix(np.add.reduceat(found, first) ^ salt), np.diff(np.append(first, n))
+            if len(contents) < needed:
+                enough = False
+            elif len(contents) > needed:
+                rank = ((255 - np.minimum(held, 255)).astype(np.uint64) << np.uint64(56)) | (contents >> np.uint64(8))
+                contents = contents[np.argpartition(rank, needed)[:needed]]
+            out.append(contents)
+        if not enough:
             out.append(mix(found[: n + (-self.percent * n) // 100 + 1]))
         return np.concatenate(out)
 
@@ -136,20 +143,33 @@ def _rooted_classes(
         found = [(len(s), set_digest(s) if len(s) else None) for s in shingle_sets(texts.tolist(), words)]
         return pd.DataFrame({"n": [n for n, _ in found], "class": pd.array([c for _, c in found], dtype="Int64")})
 
-    def key_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keys with their class; a key repeated within 500 texts gives one row and links to its class."""
-        of = RangeKeys(percent)
-        for texts in (batch["text"].iloc[at : at + 500].tolist() for batch in batches for at in range(0, len(batch), 500)):
-            found = {set_digest(s): of.keys(s) for s in shingle_sets(texts, words) if len(s)}
-            if not found:
-                continue
-            keys = np.concatenate(list(found.values()))
-            owner = np.repeat(np.array(list(found), np.int64), list(map(len, found.values())))
-            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-            yield pd.DataFrame({"key": keys[first].view(np.int64), "class": owner[first], "other": owner[first]})
-            linked = np.unique(np.stack([owner, owner[first][at]], axis=1)[owner != owner[first][at]], axis=0)
-            own_key = mix(linked[:, 0].view(np.uint64) ^ mix(linked[:, 1].copy().view(np.uint64))).view(np.int64)
-            yield pd.DataFrame({"key": own_key, "class": linked[:, 0], "other": linked[:, 1]})
+    def clusters_within(texts: DataFrame, family: int) -> DataFrame:
+        """``class, root`` of the clusters made by a family of keys in ``texts`` (``text, cluster``), inside each ``cluster``."""
+
+        def key_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Keys with their class; a key repeated within 500 texts gives one row and links to its class."""
+            of = RangeKeys(percent, family)
+            for part in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
+                inside = part["cluster"].to_numpy(np.int64).view(np.uint64)
+                sets = zip(shingle_sets(part["text"].tolist(), words), inside, strict=True)
+                found = {set_digest(s): of.keys(s) ^ cluster for s, cluster in sets if len(s)}
+                if not found:
+                    continue
+                keys = np.concatenate(list(found.values()))
+                owner = np.repeat(np.array(list(found), np.int64), list(map(len, found.values())))
+                _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+                yield pd.DataFrame({"key": keys[first].view(np.int64), "class": owner[first], "other": owner[first]})
+                linked = np.unique(np.stack([owner, owner[first][at]], axis=1)[owner != owner[first][at]], axis=0)
+                own_key = mix(linked[:, 0].view(np.uint64) ^ mix(linked[:, 1].copy().view(np.uint64))).view(np.int64)
+                yield pd.DataFrame({"key": own_key, "class": linked[:, 0], "other": linked[:, 1]})
+
+        by_key = Window.partitionBy("key").orderBy("class")
+        candidates = (
+            texts.mapInPandas(key_rows, "key long, class long, other long")
+            .select("class", "other", F.first("class").over(by_key).alias("first"))
+            .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("first")).alias("b"))
+        )
+        return connected_components(candidates).withColumnRenamed("node", "class")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The rows with their shingle sets in place of texts, a few at a time: sets are larger than texts."""
@@ -172,21 +192,23 @@ def _rooted_classes(
         .groupBy("class")
         .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.min("n").alias("n"))
     )
-    by_key = Window.partitionBy("key").orderBy("class")
-    candidates = (
-        source.select("text")
-        .mapInPandas(key_rows, "key long, class long, other long")
-        .select("class", "other", F.first("class").over(by_key).alias("first"))
-        .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("first")).alias("b"))
-    )
-    clusters = connected_components(candidates).withColumnRenamed("node", "class")
+    in_source = source["id"].eqNullSafe(F.col("member.id")) & (source["text_hash"] == F.col("member.text_hash"))
+    size = F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks")
+    clusters = clusters_within(source.select("text", F.lit(0).cast("long").alias("cluster")), 0)
     members = stored_table(clusters.join(classes.select("class", "member", "n"), "class"), "near-duplicate-members")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    for family in (1, 2):
+        large = members.groupBy("root").agg(size).where("blocks > 1").select("root")
+        if large.isEmpty():
+            break
+        texts = source.join(members.join(large, "root", "left_semi"), in_source).select("text", F.col("root").alias("cluster"))
+        finer = clusters_within(texts, family).join(members.drop("root"), "class")
+        members = stored_table(members.join(large, "root", "left_anti").unionByName(finer), "near-duplicate-members")
+    blocks = members.groupBy("root").agg(size)
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, "block").alias("i"), F.greatest(j, "block").alias("j")))
     pairs = F.filter(others, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
     placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     links = (
-        source.join(placed, source["id"].eqNullSafe(F.col("member.id")) & (source["text_hash"] == F.col("member.text_hash")))
+        source.join(placed, in_source)
         .select("class", "root", "block", "blocks", "text")
         .mapInPandas(full_sets, "class long, root long, block int, blocks int, shingles array<long>")
         .select("class", "root", "shingles", F.explode(pairs).alias("pair"))

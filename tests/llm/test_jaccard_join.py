@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tabaudit.llm import jaccard_join
 from tabaudit.llm.jaccard_join import RangeKeys, jaccard_components, keep_representatives
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -78,9 +79,10 @@ def test_one_row_of_each_component_stays(spark):
     assert len([1 for _, t in out if not (t and t.split())]) == len(rows) - len(with_words)
 
 
+@pytest.mark.parametrize("family", [0, 1])
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
-def test_linked_sets_share_a_key(percent):
-    rng, of = np.random.default_rng(percent), RangeKeys(percent)
+def test_linked_sets_share_a_key(percent, family):
+    rng, of = np.random.default_rng(percent), RangeKeys(percent, family)
     for n in [*range(1, 60), *rng.integers(60, 3000, 150).tolist()]:
         both = rng.integers(0, 2**64, n, dtype=np.uint64)
         spare = 100 * n // percent - n  # shingles outside the intersection, dealt to the two sets
@@ -88,3 +90,27 @@ def test_linked_sets_share_a_key(percent):
         extra = rng.integers(0, 2**64, spare, dtype=np.uint64)
         a, b = (np.unique(np.concatenate([both, part])) for part in (extra[:left], extra[left:]))
         assert len(np.intersect1d(of.keys(a), of.keys(b)))
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_no_more_keys_than_differences_ask_for(percent):
+    """Two size levels at most, each with one key more than linked sets can have differences."""
+    rng, of = np.random.default_rng(7), RangeKeys(percent)
+    for n in rng.integers(200, 3000, 100).tolist():
+        found = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        levels = {of.level(n), of.level(n * 100 // percent)}
+        assert len(of.keys(found)) == len(levels) * (n * (100 - percent) // percent + 1)
+
+
+def test_unlike_texts_chained_by_common_passages_are_parted(spark, monkeypatch):
+    """Made-up texts, each with half of the next one's words: no two link, and no large cluster goes on to the comparison."""
+    rng = random.Random(6)
+    parts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, f"{a} {b}") for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))], "doc_id long, text string")
+    compared = []
+    keep = jaccard_join.stored_table
+    monkeypatch.setattr(jaccard_join, "stored_table", lambda df, name: compared.append(keep(df, name)) or compared[-1])
+    out = jaccard_components(docs, block_shingles=200).collect()
+    assert all(r.component_id == r.doc_id for r in out) and len(out) == 399
+    largest = [max((r["count"] for r in members.groupBy("root").count().collect()), default=0) for members in compared]
+    assert largest[0] > 5 and largest[-1] < largest[0] / 2
