@@ -31,22 +31,20 @@ def fill_hours(hourly: DataFrame, columns: list[str], most_hours: int = 6) -> Da
     in_order = Window.partitionBy("station_id").orderBy("hour_start")
     hour = F.expr("INTERVAL 1 HOUR")
     until = F.coalesce(F.lead("hour_start").over(in_order) - hour, F.col("hour_start"))
-    known = hourly.select("station_id", "hour_start", until.alias("until"), *[F.when(_finite(F.col(c)), F.col(c)).alias(c) for c in columns])
-    hours = known.select(
+    point = lambda c: F.when(_finite(F.col(c)), F.struct(F.unix_seconds("hour_start").alias("t"), F.col(c).alias("v")))
+    # Rows are an hour apart at least, so the ends of a short gap are at most so many rows away.
+    # They are found before missing hours become rows: those then needn't be sorted or kept in memory.
+    before, after = in_order.rowsBetween(-most_hours, 0), in_order.rowsBetween(1, most_hours)
+    known = hourly.select("station_id", "hour_start", until.alias("until"), *columns).select(
         "station_id",
-        F.explode(F.sequence("hour_start", "until", hour)).alias("at"),
-        "hour_start",
+        F.col("hour_start").alias("known_at"),
+        "until",
         *columns,
-    ).select("station_id", F.col("at").alias("hour_start"), *[F.when(F.col("at") == F.col("hour_start"), F.col(c)).alias(c) for c in columns])
-
-    # Both frames grow by one row at a time; one that shrinks would be gone through again for every row.
-    backwards = Window.partitionBy("station_id").orderBy(F.desc("hour_start"))
-    before, after = (w.rowsBetween(Window.unboundedPreceding, 0) for w in (in_order, backwards))
-    point = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.unix_seconds("hour_start").alias("t"), F.col(c).alias("v")))
-    around = hours.select(
-        "*",
         *[F.last(point(c), ignorenulls=True).over(before).alias(f"{c}_before") for c in columns],
-        *[F.last(point(c), ignorenulls=True).over(after).alias(f"{c}_after") for c in columns],
+        *[F.first(point(c), ignorenulls=True).over(after).alias(f"{c}_after") for c in columns],
+    )
+    around = known.withColumn("hour_start", F.explode(F.sequence("known_at", "until", hour))).withColumns(
+        {c: F.when((F.col("hour_start") == F.col("known_at")) & _finite(F.col(c)), F.col(c)) for c in columns}
     )
 
     def line(c: str) -> Column:

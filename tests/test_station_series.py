@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabaudit.plans.station_series import PREDICTORS, co_gt_calibrated_fill
+from tabaudit.plans.station_series import PREDICTORS, co_gt_calibrated_fill, fill_hours
 
 
 def plain_estimates(readings: pd.DataFrame) -> dict:
@@ -42,3 +42,19 @@ def test_no_estimate_from_a_constant_sensor(spark, tmp_path):
     table = spark.createDataFrame(rows, "reading_id long, station_id long, co_gt double, sensor_co int, temperature double, rel_humidity double, received_at timestamp")
     table.write.parquet(f"{tmp_path}/air_readings.parquet")
     assert [tuple(r) for r in co_gt_calibrated_fill(spark, str(tmp_path)).collect()] == [(99, 1, 40, None)]
+
+
+def test_missing_hours_are_made_after_the_last_sort(spark):
+    from datetime import datetime, timedelta
+
+    start = datetime(2021, 3, 1)
+    known = {0: (1.0, None), 1: (None, 5.0), 4: (3.0, float("nan")), 11: (10.0, 6.0), 17: (float("inf"), None), 18: (24.0, 7.0)}
+    rows = [(1, start + timedelta(hours=h), a, b) for h, (a, b) in known.items()]
+    filled = fill_hours(spark.createDataFrame(rows, "station_id long, hour_start timestamp, a double, b double"), ["a", "b"])
+    out = {int((r.hour_start - start).total_seconds() // 3600): (r.a, r.b, r.filled_columns) for r in filled.collect()}
+    assert sorted(out) == list(range(19))
+    assert [out[h][0] for h in range(5)] == [1.0, 1.5, 2.0, 2.5, 3.0]
+    assert all(out[h] == (None, None, []) for h in [*range(5, 11), *range(12, 18)])
+    assert out[1] == (1.5, 5.0, ["a"]) and out[4] == (3.0, None, []) and out[18] == (24.0, 7.0, [])
+    plan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert 0 <= plan.index("Generate explode") < plan.index("Window") and plan.count("Sort [") == 1
