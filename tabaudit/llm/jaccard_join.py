@@ -12,14 +12,16 @@ transpose, cut into blocks that can hold similar documents at all:
    many documents share seldom fill a range alone.
 3. Classes with a common key fall into one cluster.  All linked pairs lie
    inside clusters.  In a large table chance keys can chain unlike classes into
-   large clusters; these are cut again by keys from other ranges, which link
-   only what lies in the same cluster already.
+   large clusters.  These are cut again, first by keys from other ranges, then by
+   comparing parity sketches: a few bytes for each set that show most unlike
+   sets to be unlike, and never linked ones.
 4. A cluster's incidence matrix is multiplied row by row.  A row need not be
    compared once it is in the same component as all others, so a large group
    of near copies costs a few rows, not all pairs.  Clusters too large for one
    task are cut into blocks of rows, and every two blocks meet in one task.
 
-No step emits all pairs of a group, and none drops or caps any.
+No step emits all pairs of a group, and none drops or caps any.  Texts are sent
+only where they are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tabaudit.llm.components import connected_components
+from tabaudit.llm.hash_bitmap import flag_possible
 from tabaudit.llm.stored import stored, stored_table
 from tabaudit.llm.words import WordHashes, mix
 
@@ -97,6 +100,35 @@ def set_digest(found: np.ndarray) -> int:
     return int(mix(np.array([found.sum(dtype=np.uint64) ^ np.uint64(len(found))])).view(np.int64)[0])
 
 
+def parity_sketches(found: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Sketches of a set, of which any two linked sets have one width in common.
+
+    Each bit tells whether an odd number of shingles falls into its slot, so
+    sets differ in at least as many shingles as their sketches in bits.  There
+    are as many slots as shingles or up to twice as many; a set that can link
+    to smaller ones with narrower sketches has one of that width, too.
+    """
+    words = lambda n: 1 << max(0, math.ceil(n / 64) - 1).bit_length()
+    for width in sorted({words(len(found)), words(-(-len(found) * percent // 100))}):
+        odd = np.bincount((found % np.uint64(64 * width)).astype(np.int64), minlength=64 * width) & 1
+        yield np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def possible_links(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of a left and a right row that connect all whose sketches allow a link."""
+    columns, group, links = list(np.ascontiguousarray(right.T)), np.arange(len(right)), []
+    for i, (sketch, size) in enumerate(zip(left, left_sizes, strict=True)):
+        apart = np.zeros(len(right), np.int64)
+        for column, bits in zip(columns, sketch, strict=True):
+            apart += np.bitwise_count(column ^ bits)
+        near = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (size + right_sizes))
+        groups, first = np.unique(group[near], return_index=True)
+        links += [(i, j) for j in near[first].tolist()]
+        if len(groups) > 1:
+            group[np.isin(group, groups)] = groups[0]
+    return links
+
+
 def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all rows connected by ``100 * intersection >= percent * union``.
 
@@ -171,6 +203,37 @@ def _rooted_classes(
         )
         return connected_components(candidates).withColumnRenamed("node", "class")
 
+    def clusters_by_sketch(texts: DataFrame) -> DataFrame:
+        """``class, root`` of what sketches leave together in ``texts`` (``text, cluster, sections``), inside each ``cluster``."""
+
+        def sketch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
+                rows = [
+                    (set_digest(s), len(s), len(sketch), sketch.tobytes(), cluster, sections)
+                    for s, cluster, sections in zip(shingle_sets(part["text"].tolist(), words), part["cluster"], part["sections"], strict=True)
+                    for sketch in parity_sketches(s, percent)
+                ]
+                yield pd.DataFrame(rows, columns=["class", "n", "width", "sketch", "cluster", "sections"])
+
+        def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.drop_duplicates("class")
+            sides = [rows[rows["section"] == key[2][end]] for end in "ij"]
+            bits = [np.frombuffer(b"".join(side["sketch"]), np.uint64).reshape(len(side), -1 if len(side) else 1) for side in sides]
+            if not len(bits[0]) or not len(bits[1]):
+                return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            sizes = [side["n"].to_numpy(np.int64) for side in sides]
+            at = np.array(possible_links(bits[0], sizes[0], bits[1], sizes[1], percent), np.int64).reshape(-1, 2)
+            return pd.DataFrame({"a": sides[0]["class"].to_numpy()[at[:, 0]], "b": sides[1]["class"].to_numpy()[at[:, 1]]})
+
+        every = F.transform(F.sequence(F.lit(0), F.col("sections") - 1), lambda j: F.struct(F.least(j, "section").alias("i"), F.greatest(j, "section").alias("j")))
+        return connected_components(
+            texts.mapInPandas(sketch_rows, "class long, n int, width int, sketch binary, cluster long, sections int")
+            .withColumn("section", F.pmod(F.xxhash64("class"), F.col("sections")).cast("int"))
+            .withColumn("pair", F.explode(every))
+            .groupBy("cluster", "width", "pair")
+            .applyInPandas(compare, "a long, b long")
+        ).withColumnRenamed("node", "class")
+
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The rows with their shingle sets in place of texts, a few at a time: sets are larger than texts."""
         for rows in (batch.iloc[at : at + 200] for batch in batches for at in range(0, len(batch), 200)):
@@ -192,23 +255,30 @@ def _rooted_classes(
         .groupBy("class")
         .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "text_hash")).alias("member"), F.min("id").alias("least_id"), F.min("n").alias("n"))
     )
-    in_source = source["id"].eqNullSafe(F.col("member.id")) & (source["text_hash"] == F.col("member.text_hash"))
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        """``members`` with the text of each."""
+        possible = flag_possible(source, "text_hash", members.select("member.text_hash"), "possible").where("possible").drop("possible")
+        return possible.join(members, possible["id"].eqNullSafe(F.col("member.id")) & (possible["text_hash"] == F.col("member.text_hash")))
+
     size = F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks")
     clusters = clusters_within(source.select("text", F.lit(0).cast("long").alias("cluster")), 0)
     members = stored_table(clusters.join(classes.select("class", "member", "n"), "class"), "near-duplicate-members")
-    for family in (1, 2):
-        large = members.groupBy("root").agg(size).where("blocks > 1").select("root")
+    # As many rows as are compared in seconds, and sketches no larger than a block of sets.
+    sections = F.ceil(F.greatest(F.count("*") / 40_000, F.sum("n") / (32 * block_shingles))).cast("int").alias("sections")
+    for cut in (lambda texts: clusters_within(texts, 1), clusters_by_sketch):
+        large = members.groupBy("root").agg(size, sections).where("blocks > 1").drop("blocks")
         if large.isEmpty():
             break
-        texts = source.join(members.join(large, "root", "left_semi"), in_source).select("text", F.col("root").alias("cluster"))
-        finer = clusters_within(texts, family).join(members.drop("root"), "class")
+        texts = texts_of(members.join(large, "root")).select("text", F.col("root").alias("cluster"), "sections")
+        finer = cut(texts).join(members.drop("root"), "class")
         members = stored_table(members.join(large, "root", "left_anti").unionByName(finer), "near-duplicate-members")
     blocks = members.groupBy("root").agg(size)
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, "block").alias("i"), F.greatest(j, "block").alias("j")))
     pairs = F.filter(others, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
     placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     links = (
-        source.join(placed, in_source)
+        texts_of(placed)
         .select("class", "root", "block", "blocks", "text")
         .mapInPandas(full_sets, "class long, root long, block int, blocks int, shingles array<long>")
         .select("class", "root", "shingles", F.explode(pairs).alias("pair"))
@@ -265,10 +335,15 @@ def keep_representatives(
     The smallest id stays (a null id only where there is no other), and one of
     several rows with equal id and text.  Texts without words all stay.
     """
-    _, rooted = _rooted_classes(docs, id_col, text_col, words, percent, block_shingles)
-    chosen = rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen")
+    profiles, rooted = _rooted_classes(docs, id_col, text_col, words, percent, block_shingles)
+    chosen = stored(rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen"))
+    # A text that occurs once and is chosen stays where it is; only the others are looked up.
+    occurs = profiles.where("class is not null").select("text_hash", F.lit(1).alias("n"), F.lit(0).alias("chosen"))
+    texts = occurs.unionByName(chosen.select("__chosen.text_hash", F.lit(0).alias("n"), F.lit(1).alias("chosen")))
+    unsure = texts.groupBy("text_hash").agg(F.sum("n").alias("n"), F.max("chosen").alias("chosen")).where("n > 1 or chosen = 0").select("text_hash")
     text, has_words = F.col(f"`{text_col}`"), F.col(f"`{text_col}`").rlike(r"[^\x20\x09-\x0D]")
-    hashed = docs.where(has_words).withColumn("__text_hash", F.xxhash64(text))
+    hashed = flag_possible(docs.where(has_words).withColumn("__text_hash", F.xxhash64(text)), "__text_hash", unsure, "__unsure")
     same = F.col(f"`{id_col}`").eqNullSafe(F.col("__chosen.id")) & (F.col("__text_hash") == F.col("__chosen.text_hash"))
-    kept = hashed.join(chosen, same, "left_semi").dropDuplicates([id_col, "__text_hash"]).drop("__text_hash")
+    looked_up = hashed.where("__unsure").join(chosen, same, "left_semi").dropDuplicates([id_col, "__text_hash"])
+    kept = hashed.where("not __unsure").unionByName(looked_up).drop("__text_hash", "__unsure")
     return kept.unionByName(docs.where(~has_words | text.isNull()))

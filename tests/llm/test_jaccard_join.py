@@ -114,3 +114,32 @@ def test_unlike_texts_chained_by_common_passages_are_parted(spark, monkeypatch):
     assert all(r.component_id == r.doc_id for r in out) and len(out) == 399
     largest = [max((r["count"] for r in members.groupBy("root").count().collect()), default=0) for members in compared]
     assert largest[0] > 5 and largest[-1] < largest[0] / 2
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_sketches_allow_every_link_and_few_others(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 140), *rng.integers(140, 3000, 100).tolist()]:
+        both = rng.integers(0, 2**64, n, dtype=np.uint64)
+        spare = rng.integers(0, 2**64, 100 * n // percent - n, dtype=np.uint64)  # shingles outside the intersection
+        left = int(rng.integers(0, len(spare) + 1))
+        sets = [np.concatenate([both, spare[:left]]), np.concatenate([both, spare[left:]]), rng.integers(0, 2**64, n, dtype=np.uint64)]
+        a, b, unlike = ({len(s): s[None] for s in jaccard_join.parity_sketches(x, percent)} for x in sets)
+        linked = lambda x, y, i, j: [w for w in x.keys() & y.keys() if jaccard_join.possible_links(x[w], [len(sets[i])], y[w], np.array([len(sets[j])]), percent)]
+        assert a.keys() & b.keys() == set(linked(a, b, 0, 1)) != set()
+        assert percent < 80 or n < 60 or not linked(a, unlike, 0, 2)
+
+
+def test_only_near_copies_of_chained_texts_are_compared(spark, monkeypatch):
+    """Made-up texts, each with two thirds of the next one's words, and near copies of a few."""
+    rng = random.Random(8)
+    parts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(302)]
+    rows = [(i, " ".join(parts[i : i + 3])) for i in range(300)]
+    rows += [(1000 + i, f"{text} again") for i, text in rows[:20]]
+    compared = []
+    keep = jaccard_join.stored_table
+    monkeypatch.setattr(jaccard_join, "stored_table", lambda df, name: compared.append(keep(df, name)) or compared[-1])
+    out = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=200).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i % 1000 for i, _ in rows}
+    assert max(r["count"] for r in compared[0].groupBy("root").count().collect()) > 20
+    assert max(r["count"] for r in compared[-1].groupBy("root").count().collect()) == 2
