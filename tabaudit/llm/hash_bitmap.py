@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 26
+BITS = 1 << 25
 
 
 def flag_possible(rows: DataFrame, hash_col: str, wanted: DataFrame, flag_col: str) -> DataFrame:
     """``rows`` with ``flag_col``: true where ``hash_col`` occurs in ``wanted`` (one column of hashes), and for a few others.
 
-    The hashes travel as a bitmap of 8 MB at most.  A join of the flagged rows
+    The hashes travel as a bitmap of 4 MB at most.  A join of the flagged rows
     then needn't move all others.  The more hashes there are, the more rows are
     flagged without need; none is ever missed.
     """
