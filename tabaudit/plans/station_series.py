@@ -157,6 +157,7 @@ def station_neighbour_temperatures(spark: SparkSession, data_dir: str, k: int =
     together = (
         hourly.withColumn("rank", F.lit(0))
         .unionByName(sent)
+        .repartition("station_id", "hour_start")  # a task's own rows rarely share an hour, so grouping them first would only fill its memory
         .groupBy("station_id", "hour_start")
         .agg(value(0).alias("temperature_mean"), F.array_sort(F.array_compact(F.array(*[value(i + 1) for i in range(k)]))).alias("theirs"))
         .where("temperature_mean is not null and size(theirs) > 0")

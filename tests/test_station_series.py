@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabaudit.plans.station_series import PREDICTORS, co_gt_calibrated_fill, fill_hours
+from tabaudit.plans.station_series import PREDICTORS, co_gt_calibrated_fill, fill_hours, station_neighbour_temperatures
 
 
 def plain_estimates(readings: pd.DataFrame) -> dict:
@@ -58,3 +58,8 @@ def test_missing_hours_are_made_after_the_last_sort(spark):
     assert out[1] == (1.5, 5.0, ["a"]) and out[4] == (3.0, None, []) and out[18] == (24.0, 7.0, [])
     plan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert 0 <= plan.index("Generate explode") < plan.index("Window") and plan.count("Sort [") == 1
+
+
+def test_neighbours_are_grouped_only_after_the_shuffle(spark, sf001):
+    plan = station_neighbour_temperatures(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max") < plan.index("Exchange hashpartitioning")
