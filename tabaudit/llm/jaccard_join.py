@@ -166,6 +166,11 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 label[label == label[other]] = label[i]
 
 
+def files_for(rows: DataFrame) -> int:
+    """How many files hold a few numbers for each of ``rows``."""
+    return max(1, math.ceil(rows.count() / 20_000))
+
+
 def _rooted_classes(
     docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, block_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +206,7 @@ def _rooted_classes(
             .select("class", "other", F.first("class").over(by_key).alias("first"))
             .select(F.col("class").alias("a"), F.when(F.col("class") != F.col("other"), F.col("other")).otherwise(F.col("first")).alias("b"))
         )
-        return connected_components(candidates).withColumnRenamed("node", "class")
+        return connected_components(candidates, files).withColumnRenamed("node", "class")
 
     def clusters_by_sketch(texts: DataFrame) -> DataFrame:
         """``class, root`` of what sketches leave together in ``texts`` (``text, cluster, sections``), inside each ``cluster``."""
@@ -231,7 +236,8 @@ def _rooted_classes(
             .withColumn("section", F.pmod(F.xxhash64("class"), F.col("sections")).cast("int"))
             .withColumn("pair", F.explode(every))
             .groupBy("cluster", "width", "pair")
-            .applyInPandas(compare, "a long, b long")
+            .applyInPandas(compare, "a long, b long"),
+            files,
         ).withColumnRenamed("node", "class")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,6 +256,7 @@ def _rooted_classes(
     text = F.col(f"`{text_col}`")
     source = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     profiles = stored(source.select("id", "text_hash", profile("text").alias("p")).select("id", "text_hash", "p.*"))
+    files = files_for(profiles)
     classes = (
         profiles.where("class is not null")
         .groupBy("class")
@@ -263,7 +270,7 @@ def _rooted_classes(
 
     size = F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks")
     clusters = clusters_within(source.select("text", F.lit(0).cast("long").alias("cluster")), 0)
-    members = stored_table(clusters.join(classes.select("class", "member", "n"), "class"), "near-duplicate-members")
+    members = stored_table(clusters.join(classes.select("class", "member", "n"), "class").coalesce(files), "near-duplicate-members")
     # As many rows as are compared in seconds, and sketches no larger than a block of sets.
     sections = F.ceil(F.greatest(F.count("*") / 40_000, F.sum("n") / (32 * block_shingles))).cast("int").alias("sections")
     for cut in (lambda texts: clusters_within(texts, 1), clusters_by_sketch):
@@ -272,7 +279,7 @@ def _rooted_classes(
             break
         texts = texts_of(members.join(large, "root")).select("text", F.col("root").alias("cluster"), "sections")
         finer = cut(texts).join(members.drop("root"), "class")
-        members = stored_table(members.join(large, "root", "left_anti").unionByName(finer), "near-duplicate-members")
+        members = stored_table(members.join(large, "root", "left_anti").unionByName(finer).coalesce(files), "near-duplicate-members")
     blocks = members.groupBy("root").agg(size)
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, "block").alias("i"), F.greatest(j, "block").alias("j")))
     pairs = F.filter(others, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
@@ -286,7 +293,7 @@ def _rooted_classes(
         .applyInPandas(multiply, "a long, b long")
     )
 
-    components = connected_components(links).withColumnRenamed("node", "class")
+    components = connected_components(links, files).withColumnRenamed("node", "class")
     rooted = classes.select("class", "member", "least_id").join(components, "class", "left")
     return profiles, rooted.withColumn("root", F.coalesce("root", "class"))
 
@@ -336,7 +343,7 @@ def keep_representatives(
     several rows with equal id and text.  Texts without words all stay.
     """
     profiles, rooted = _rooted_classes(docs, id_col, text_col, words, percent, block_shingles)
-    chosen = stored(rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen"))
+    chosen = stored(rooted.groupBy("root").agg(F.min("member").alias("__chosen")).select("__chosen").coalesce(files_for(profiles)))
     # A text that occurs once and is chosen stays where it is; only the others are looked up.
     occurs = profiles.where("class is not null").select("text_hash", F.lit(1).alias("n"), F.lit(0).alias("chosen"))
     texts = occurs.unionByName(chosen.select("__chosen.text_hash", F.lit(0).alias("n"), F.lit(1).alias("chosen")))

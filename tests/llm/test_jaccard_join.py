@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tabaudit.llm import jaccard_join
+from tabaudit.llm import components, jaccard_join
 from tabaudit.llm.jaccard_join import RangeKeys, jaccard_components, keep_representatives
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -143,3 +143,21 @@ def test_only_near_copies_of_chained_texts_are_compared(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in out} == {i: i % 1000 for i, _ in rows}
     assert max(r["count"] for r in compared[0].groupBy("root").count().collect()) > 20
     assert max(r["count"] for r in compared[-1].groupBy("root").count().collect()) == 2
+
+
+def test_components_write_few_files(spark, monkeypatch):
+    """Two chains, with more shuffle partitions than so few links need."""
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, stored=components.stored: written.append(stored(df)) or written[-1])
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = spark.createDataFrame([(i, i + 2) for i in range(200)], "a long, b long")
+        found = components.connected_components(links, 2)
+        assert sorted(map(tuple, found.collect())) == [(i, i % 2) for i in range(202)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(df.rdd.getNumPartitions() for df in written) <= 2
